@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medalla.plans import curated, quality, reports, runs, staging
+from medalla.plans import adhoc, cleansing, curated, ingest, quality, reports, runs, staging
 from medalla.sources.tables import TableSet
 
 
@@ -345,3 +345,48 @@ def sync_endpoints_to_selection(spark: SparkSession, base_dir: str) -> DataFrame
 def route_domain_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw table (or quarantine) per fetched file."""
     return runs.route_domain_files(_t(spark, base_dir))
+
+
+# Landing -----------------------------------------------------------------------------
+
+def ingest_source_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw text cells of every fetched file held as lines."""
+    return ingest.ingest_source_files(_t(spark, base_dir))
+
+
+def capture_file_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header log per fetched file."""
+    return ingest.capture_file_headers(_t(spark, base_dir))
+
+
+def quarantine_extra_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data lines with more cells than their header."""
+    return ingest.quarantine_extra_cells(_t(spark, base_dir))
+
+
+def land_raw_rows_insert_ignore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-arrival-wins landing of enrolment raw rows per file row."""
+    return ingest.land_raw_rows_insert_ignore(_t(spark, base_dir))
+
+
+def detect_file_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encoding of each fetched file from its first 64 KiB."""
+    return ingest.detect_file_encoding(_t(spark, base_dir))
+
+
+# Cleansing and ad-hoc ----------------------------------------------------------------
+
+def canonicalize_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Canonical value of each raw category spelling in enrolment rows."""
+    return cleansing.canonicalize_categories(_t(spark, base_dir))
+
+
+ADHOC_EXAMPLE = (
+    "SELECT instituicao, ano_base, COUNT(*) AS linhas FROM enrol_src "
+    "GROUP BY instituicao, ano_base ORDER BY linhas DESC, instituicao, ano_base"
+)
+
+
+def bounded_adhoc_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An example ad-hoc query over enrolment rows, bounded to 500 rows plus a flag."""
+    return adhoc.bounded_query(_t(spark, base_dir), ADHOC_EXAMPLE, 500, views=["enrol_src"])
