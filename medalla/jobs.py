@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medalla.plans import adhoc, cleansing, curated, ingest, quality, reports, runs, staging
+from medalla.plans import adhoc, catalog, cleansing, curated, ingest, publish, quality, reports, runs, staging
 from medalla.sources.tables import TableSet
 
 
@@ -390,3 +390,23 @@ ADHOC_EXAMPLE = (
 def bounded_adhoc_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """An example ad-hoc query over enrolment rows, bounded to 500 rows plus a flag."""
     return adhoc.bounded_query(_t(spark, base_dir), ADHOC_EXAMPLE, 500, views=["enrol_src"])
+
+
+# Publishing and catalogue -------------------------------------------------------------
+
+def publish_curated_layer(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write staging and every curated relation (under ``out_dir``, by default a fresh
+    folder under the checkpoint folder) and return each relation's row count."""
+    from medalla.operators.sinks import scratch_path
+
+    return publish.publish_curated_layer(_t(spark, base_dir), out_dir or scratch_path(spark, "curated"))
+
+
+def select_catalog_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue entries each instance's active selections pick, missing ones flagged."""
+    return catalog.select_catalog_entries(_t(spark, base_dir))
+
+
+def build_download_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One JSON manifest of downloads per run with its SHA-256."""
+    return catalog.build_download_manifest(_t(spark, base_dir))
