@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medalla.plans import adhoc, catalog, cleansing, curated, ingest, publish, quality, reports, runs, staging
+from medalla.plans import adhoc, catalog, cleansing, curated, ingest, publish, quality, reports, runs, staging, sync
 from medalla.sources.tables import TableSet
 
 
@@ -410,3 +410,10 @@ def select_catalog_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_download_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One JSON manifest of downloads per run with its SHA-256."""
     return catalog.build_download_manifest(_t(spark, base_dir))
+
+
+def sync_instance_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """End-to-end sync of the run owning the latest fetched file; returns the step report."""
+    from medalla.operators.sinks import scratch_path
+
+    return sync.sync_instance_run(_t(spark, base_dir), out_dir or scratch_path(spark, "sync"))
