@@ -134,7 +134,8 @@ def payload_column_profile(tables: TableSet, run_id: str | None = None, n: int =
     the final collect -- and the repeats are expanded afterwards, so no task ever
     gathers a column's rows.
     """
-    raw = _run_filter(tables, tables[table], run_id, latest_run_with_rows(tables, table))
+    latest = latest_run_with_rows(tables, table) if run_id is None else None
+    raw = _run_filter(tables, tables[table], run_id, latest)
     cols = business_columns(tables[table])
     cells = raw.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.nullif(F.trim(F.col(c)), F.lit("")).alias("value")) for c in cols
