@@ -331,17 +331,15 @@ def raw_rows_by_file(tables: TableSet) -> DataFrame:
 
 def business_duplicate_rows(tables: TableSet, table: str = "enrol_src") -> DataFrame:
     """Business rows repeated at different row numbers of one file: the first row
-    number, the sorted distinct row numbers and their count. Copies of one raw row
-    count once; rows are first reduced to distinct (file, content, row number)."""
+    number, the sorted distinct row numbers and their count. One aggregation: the set of
+    row numbers is built map-side first, so copies of a raw row collapse before the
+    shuffle and count once."""
     raw = tables[table]
     content = business_columns(raw)
-    slim = raw.select("download_id", "source_row_number", *content).distinct()
-    g = slim.groupBy("download_id", *content).agg(
-        F.min("source_row_number").alias("first_row_number"),
-        F.array_sort(F.collect_list("source_row_number")).alias("row_numbers"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return g.filter(F.col("copies") >= 2).select("download_id", "first_row_number", "row_numbers", "copies")
+    g = raw.groupBy("download_id", *content).agg(F.array_sort(F.collect_set("source_row_number")).alias("row_numbers"))
+    return g.filter(F.size("row_numbers") >= 2).select(
+        "download_id", F.element_at("row_numbers", 1).alias("first_row_number"), "row_numbers",
+        F.size("row_numbers").cast("bigint").alias("copies"))
 
 
 def approx_distinct_enrolment_codes(tables: TableSet, rsd: float = 0.02) -> DataFrame:

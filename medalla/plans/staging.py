@@ -9,7 +9,8 @@ Brazilian-notation measures are typed.
 
 Plan shape: the selection test is evaluated once per distinct (download, instance,
 year, domain) -- a small aggregate of four narrow columns -- and the raw table meets
-the result in a semi join that AQE broadcasts, so raw rows are never shuffled for it.
+the result in a broadcast semi join (its size is checked first), so raw rows are never
+shuffled for it.
 The only shuffle of raw rows is the dedup window, on (download_id, instance_key,
 record_hash) with a map-side keep-one limit, after the rows were cut to the staging
 columns.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from medalla import spec
 from medalla.functions.text import DECIMAL_TYPE, blank_to_null, br_number, safe_year
 from medalla.operators.dedup import keep_latest
+from medalla.operators.joins import sized_broadcast
 from medalla.sources.tables import TableSet
 
 SELECTION_KEYS = ["instance_key", "ano_base", "tipo_microdados"]
@@ -60,7 +62,7 @@ def selected_rows(tables: TableSet, domain: spec.Domain | str) -> DataFrame:
     """Raw rows that pass the selection rule (all columns, repeats kept)."""
     d = _domain(domain)
     raw = tables[d.raw_table]
-    return raw.join(eligible_files(tables, raw), FILE_KEYS, "left_semi")
+    return raw.join(sized_broadcast(eligible_files(tables, raw)), FILE_KEYS, "left_semi")
 
 
 def _typed(c: spec.StagingColumn) -> F.Column:

@@ -8,7 +8,8 @@ skipped and not numbered; other data lines are numbered 1, 2, ... in line order.
 Everything is built from JVM expressions: cells are cut with one compiled regular
 expression per delimiter, row numbers come from ``number_in_order`` (no single-task
 window per file), and per-file header facts (one row per file) meet the lines in a
-join that AQE broadcasts when small and splits when skewed.
+join that is broadcast when the number of files is within a bound and otherwise left to
+AQE, which splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medalla.functions.text import normalize_name, strip_ws
+from medalla.operators.joins import sized_broadcast
 from medalla.operators.sequence import DEFAULT_BLOCK, number_in_order
 
+# Per-file layouts hold a header array each; broadcast them up to this many files.
+LAYOUT_BROADCAST_ROWS = 200_000
+
 # One cell after its delimiter: a quoted cell ("" escapes a quote) or an unquoted run.
 CELL_AFTER_SEMICOLON = r';("(?:[^"]|"")*"|[^;]*)'
 CELL_AFTER_COMMA = r',("(?:[^"]|"")*"|[^,]*)'
@@ -98,7 +103,8 @@ def parsed_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None,
     layouts = file_layouts(lines, aliases)
     if files is not None:
         layouts = layouts.join(files, "download_id", "left")
-    data = numbered_data_lines(lines, block_size).join(layouts, "download_id", "inner")
+    data = numbered_data_lines(lines, block_size).join(
+        sized_broadcast(layouts, LAYOUT_BROADCAST_ROWS), "download_id", "inner")
     return data.withColumn("cells", split_cells(F.col("line_text"), F.col("delimiter")))
 
 
