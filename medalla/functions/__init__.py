@@ -12,12 +12,18 @@ from medalla.functions.text import (
     br_number,
     catalog_hash,
     file_name_from_url,
+    first_present,
     fold_key,
+    institution_codes,
+    json_merge,
+    lenient_int,
     normalize_name,
+    parse_iso_utc,
     record_hash,
     safe_year,
     strip_ws,
     year_in_text,
+    year_mentions,
 )
 
 __all__ = [
@@ -27,8 +33,13 @@ __all__ = [
     "coalesce_zero",
     "duration_seconds",
     "file_name_from_url",
+    "first_present",
     "fold_key",
+    "institution_codes",
+    "json_merge",
+    "lenient_int",
     "normalize_name",
+    "parse_iso_utc",
     "pct",
     "ratio",
     "record_hash",
@@ -36,4 +47,5 @@ __all__ = [
     "strip_ws",
     "sum_decimal",
     "year_in_text",
+    "year_mentions",
 ]

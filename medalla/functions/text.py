@@ -128,3 +128,46 @@ def normalize_name_py(label: str | None) -> str | None:
 def fold_key_py(value: str | None) -> str | None:
     """Driver-side twin of ``fold_key`` for configuration values."""
     return _fold_one(value)
+
+
+def lenient_int(c: Column | str) -> Column:
+    """Whitespace-trimmed text as int (sign allowed), null when it is not an integer."""
+    return strip_ws(_col(c)).try_cast("int")
+
+
+def first_present(*cols: Column | str) -> Column:
+    """The first value that is neither null nor empty text."""
+    return F.coalesce(*[F.nullif(_col(c), F.lit("")) for c in cols])
+
+
+def year_mentions(c: Column | str) -> Column:
+    """Every year (19xx or 20xx, as a whole word) mentioned in a text, as array<string>."""
+    return F.regexp_extract_all(_col(c), F.lit(r"\b(20\d{2}|19\d{2})\b"), 1)
+
+
+def institution_codes(c: Column | str) -> Column:
+    """Every institution acronym of the form IF followed by two or more capitals or
+    digits (as a whole word), as array<string>."""
+    return F.regexp_extract_all(_col(c), F.lit(r"\b(IF[A-Z0-9]{2,})\b"), 1)
+
+
+def parse_iso_utc(c: Column | str) -> Column:
+    """ISO-8601 text to timestamp; text without an offset is read as UTC (the session
+    time zone must be UTC). Null when the text does not parse."""
+    t = strip_ws(_col(c))
+    return F.coalesce(
+        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
+        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")),
+        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")),
+        F.try_to_timestamp(t, F.lit("yyyy-MM-dd")),
+    )
+
+
+def json_merge(left: Column | str, right: Column | str) -> Column:
+    """Shallow merge of two flat JSON objects given as text; keys of ``right`` win.
+    Values are kept as text, so use it for flat objects only."""
+    m = "map<string,string>"
+    a = F.coalesce(F.from_json(_col(left), m), F.create_map().cast(m))
+    b = F.coalesce(F.from_json(_col(right), m), F.create_map().cast(m))
+    kept = F.map_filter(a, lambda k, _v: ~F.array_contains(F.map_keys(b), k))
+    return F.to_json(F.map_concat(kept, b))

@@ -417,3 +417,40 @@ def sync_instance_run(spark: SparkSession, base_dir: str, out_dir: str | None =
     from medalla.operators.sinks import scratch_path
 
     return sync.sync_instance_run(_t(spark, base_dir), out_dir or scratch_path(spark, "sync"))
+
+
+# Added relations and checks ----------------------------------------------------------
+
+def enrolment_offer_all_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrolment offer over all runs together."""
+    return curated.enrolment_offer_all_runs(_t(spark, base_dir))
+
+
+def efficiency_status_all_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Efficiency status over all runs together."""
+    return curated.efficiency_status_all_runs(_t(spark, base_dir))
+
+
+def finance_execution_all_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finance execution over all runs together."""
+    return curated.finance_execution_all_runs(_t(spark, base_dir))
+
+
+def ingestion_raw_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: landed rows, distinct payloads, fetched and successful files."""
+    return quality.ingestion_raw_report(_t(spark, base_dir))
+
+
+def enrolment_totals_by_year_institution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrolment totals by year and institution, newest years first, 50 rows."""
+    return reports.enrolment_totals_by_year_institution(_t(spark, base_dir))
+
+
+def catalog_selection_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every catalogue entry flagged with whether an active selection asks for it."""
+    return catalog.catalog_selection_flags(_t(spark, base_dir))
+
+
+def selection_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Selected years missing from the catalogue and selected pairs without a link."""
+    return catalog.selection_validation(_t(spark, base_dir))

@@ -96,3 +96,39 @@ def build_download_manifest(tables: TableSet) -> DataFrame:
     text = F.to_json(doc, {"ignoreNullFields": "false"})
     return g.select("run_id", "download_count", "row_count_total", text.alias("manifest_json"),
                     F.sha2(text, 256).alias("manifest_sha256"))
+
+
+def catalog_selection_flags(tables: TableSet) -> DataFrame:
+    """Every catalogue entry with ``is_selected``: whether some active selection of an
+    instance asks for it (same year and domain, and same URL when the selection pins
+    one), and how many instances do."""
+    cat = catalog_entries(tables).alias("c")
+    sel = F.broadcast(instance_requests(tables)).alias("r")
+    cond = (
+        (F.col("r.ano_base") == F.col("c.ano_base")) & (F.col("r.tipo_microdados") == F.col("c.tipo_microdados"))
+        & (F.col("r.microdados_url").isNull() | (F.col("r.microdados_url") == F.col("c.microdados_url")))
+    )
+    j = cat.join(sel, cond, "left")
+    return j.groupBy("c.ano_base", "c.tipo_microdados", "c.microdados_url", "c.catalog_hash").agg(
+        F.count_distinct(F.col("r.instance_key")).alias("selecting_instances")).select(
+        "ano_base", "tipo_microdados", "microdados_url", "catalog_hash",
+        (F.col("selecting_instances") > 0).alias("is_selected"), "selecting_instances")
+
+
+def selection_validation(tables: TableSet) -> DataFrame:
+    """Problems in what instances ask for: a selected year absent from the catalogue,
+    or a selected (year, domain) pair with no catalogue link (pinned URL included)."""
+    req = instance_requests(tables)
+    cat = catalog_entries(tables)
+    years = cat.select("ano_base").distinct()
+    no_year = req.join(years, "ano_base", "left_anti").select(
+        "instance_key", "ano_base", "tipo_microdados", F.lit("year_not_in_catalog").alias("problem"))
+    r = req.join(years, "ano_base", "left_semi").alias("r")
+    c = cat.alias("c")
+    cond = (
+        (F.col("r.ano_base") == F.col("c.ano_base")) & (F.col("r.tipo_microdados") == F.col("c.tipo_microdados"))
+        & (F.col("r.microdados_url").isNull() | (F.col("r.microdados_url") == F.col("c.microdados_url")))
+    )
+    no_link = r.join(c, cond, "left_anti").select(
+        "instance_key", "ano_base", "tipo_microdados", F.lit("no_link_for_pair").alias("problem"))
+    return no_year.unionByName(no_link).distinct()

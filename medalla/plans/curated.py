@@ -261,3 +261,21 @@ def ingestion_admin(tables: TableSet) -> DataFrame:
 def ingestion_dashboard(tables: TableSet) -> DataFrame:
     """ingestion_admin without the summary JSON, as a materialized table."""
     return _bound_or(tables, "ingestion_dashboard", lambda: ingestion_admin(tables).drop("run_summary_json"))
+
+
+def enrolment_offer_all_runs(tables: TableSet) -> DataFrame:
+    """Run-less enrolment offer over every staged run together."""
+    dims = [d for d in spec.ENROLMENT_OFFER_DIMS if d not in spec.RUN_KEYS]
+    return rollup_by(staging(tables, "enrolment"), dims, "matriculas", ENROLMENT_SUMS)
+
+
+def efficiency_status_all_runs(tables: TableSet) -> DataFrame:
+    """Run-less efficiency status over every staged run together."""
+    dims = [d for d in spec.EFFICIENCY_DIMS if d not in spec.RUN_KEYS]
+    return rollup_by(staging(tables, "efficiency"), dims, "registros")
+
+
+def finance_execution_all_runs(tables: TableSet) -> DataFrame:
+    """Run-less finance execution over every staged run together."""
+    dims = [d for d in spec.FINANCE_DIMS if d not in spec.RUN_KEYS]
+    return rollup_by(staging(tables, "finance"), dims, "registros", {"liquidacoes_totais": "liquidacoes_totais"})

@@ -349,3 +349,17 @@ def approx_distinct_enrolment_codes(tables: TableSet, rsd: float = 0.02) -> Data
         F.approx_count_distinct("codigo_da_matricula", rsd).alias("distinct_codigos"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def ingestion_raw_report(tables: TableSet) -> DataFrame:
+    """Per load run: rows landed in the four raw tables, distinct row payloads
+    (record_hash) among them, fetched files and successfully fetched files."""
+    raw = raw_union(tables, ["run_id", "record_hash"]).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("loaded_rows"), F.count_distinct("record_hash").alias("distinct_payloads"))
+    dl = tables["file_downloads"].groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("downloads"), F.count_if(F.col("status") == "success").alias("successful_downloads"))
+    runs = tables["load_runs"].select("run_id", "instance_key", "status")
+    j = runs.join(raw, "run_id", "left").join(dl, "run_id", "left")
+    return j.select("run_id", "instance_key", "status",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("loaded_rows", "distinct_payloads", "downloads", "successful_downloads")])

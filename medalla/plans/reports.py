@@ -238,3 +238,11 @@ def routed_enrolment_totals(tables: TableSet, dims: Iterable[str] = ("ano", "ins
         F.sum("vagas_ofertadas").cast(DECIMAL_TYPE).alias("vagas_ofertadas"),
         F.sum("total_inscritos").cast(DECIMAL_TYPE).alias("inscritos"),
     )
+
+
+def enrolment_totals_by_year_institution(tables: TableSet, filters: Filters = None, k: int = 50) -> DataFrame:
+    """Enrolment totals per year and institution: newest years first, then largest
+    totals, first ``k`` rows."""
+    g = _enrol(tables, filters).groupBy("ano", "instituicao").agg(*_sums3())
+    return top_k(g, [F.col("ano").desc_nulls_last(), F.col("matriculas").desc_nulls_last(),
+                     F.col("instituicao").asc_nulls_last()], k)
