@@ -1,10 +1,10 @@
 WITH pairs AS (SELECT DISTINCT instance_key, tipo_microdados FROM selections WHERE is_active),
 cand AS (
-  SELECT d.instance_key, d.tipo_microdados, r.run_id, r.status, r.run_summary_json,
-         row_number() OVER (PARTITION BY d.instance_key, d.tipo_microdados
+  SELECT r.instance_key, d.tipo_microdados, r.run_id, r.status, r.run_summary_json,
+         row_number() OVER (PARTITION BY r.instance_key, d.tipo_microdados
                             ORDER BY COALESCE(d.finished_at, d.started_at, r.finished_at, r.started_at) DESC NULLS FIRST,
                                      r.run_id DESC) AS rn
-  FROM file_downloads d JOIN load_runs r ON r.run_id = d.run_id AND r.instance_key = d.instance_key),
+  FROM file_downloads d JOIN load_runs r ON r.run_id = d.run_id),
 l AS (SELECT * FROM cand WHERE rn = 1),
 c AS (
   SELECT p.instance_key, p.tipo_microdados, l.run_id, l.status AS run_status,
