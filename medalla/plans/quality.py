@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from medalla import spec
 from medalla.functions.text import FOUR_DIGITS, year_in_text
 from medalla.operators.checks import count_checks, duplicate_keys, failures, orphan_count
+from medalla.operators.joins import sized_broadcast
 from medalla.plans import curated
 from medalla.plans.staging import selected_rows, staging
 from medalla.sources.tables import TableSet
@@ -331,12 +332,25 @@ def raw_rows_by_file(tables: TableSet) -> DataFrame:
 
 def business_duplicate_rows(tables: TableSet, table: str = "enrol_src") -> DataFrame:
     """Business rows repeated at different row numbers of one file: the first row
-    number, the sorted distinct row numbers and their count. One aggregation: the set of
-    row numbers is built map-side first, so copies of a raw row collapse before the
-    shuffle and count once."""
+    number, the sorted distinct row numbers and their count.
+
+    Two passes keep the shuffle narrow. First only (file, 64-bit hash of the content,
+    row number) is shuffled to find files with a content hash at two or more row
+    numbers; equal contents always hash equally, so no duplicate is missed. Then only
+    the rows of those candidate groups are grouped by their exact content (nulls equal),
+    which drops hash collisions. Copies of one raw row share a row number and count
+    once."""
     raw = tables[table]
     content = business_columns(raw)
-    g = raw.groupBy("download_id", *content).agg(F.array_sort(F.collect_set("source_row_number")).alias("row_numbers"))
+    h = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in content], *[F.col(c).isNull() for c in content])
+    hashed = raw.select("download_id", "source_row_number", *content, h.alias("_h"))
+    candidates = (
+        hashed.select("download_id", "_h", "source_row_number").distinct()
+        .groupBy("download_id", "_h").agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 2).select("download_id", "_h")
+    )
+    rows = hashed.join(sized_broadcast(candidates), ["download_id", "_h"], "left_semi")
+    g = rows.groupBy("download_id", *content).agg(F.array_sort(F.collect_set("source_row_number")).alias("row_numbers"))
     return g.filter(F.size("row_numbers") >= 2).select(
         "download_id", F.element_at("row_numbers", 1).alias("first_row_number"), "row_numbers",
         F.size("row_numbers").cast("bigint").alias("copies"))
