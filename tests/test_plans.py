@@ -22,13 +22,19 @@ def test_staging_semi_join_is_broadcast_and_scan_is_pruned(spark, sf001):
     assert scans and all(",carga_horaria:" not in s and ",idade:" not in s for s in scans)
 
 
-def test_report_filters_reach_the_scan_and_top_k_is_bounded(spark, sf001):
-    from medalla.plans import reports
+def test_report_filters_reach_the_scan_and_top_k_is_bounded(spark, sf001, scratch):
+    from medalla.plans import curated, reports
     from medalla.sources.tables import TableSet
 
-    plan = plan_of(reports.top_courses_by_offer(TableSet(spark, sf001), filters={"uf": ["PR"]}))
+    t = TableSet(spark, sf001)
+    curated.enrolment_dashboard_table(t).write.partitionBy("ano").parquet(f"{scratch}/fast")
+    bound = t.with_table("enrolment_dashboard_table", spark.read.parquet(f"{scratch}/fast"))
+    plan = plan_of(reports.top_courses_by_offer(bound, filters={"uf": ["PR"], "ano": [2024]}))
     assert "TakeOrderedAndProject" in plan
-    assert "PushedFilters: [IsNotNull(uf), EqualTo(uf,PR)" in plan or "In(uf, [PR])" in plan
+    assert "EqualTo(uf,PR)" in plan
+    assert "PartitionFilters: [isnotnull(ano" in plan
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert scans and all("sexo" not in s for s in scans)
 
 
 def test_aggregations_combine_map_side(spark, sf001):
