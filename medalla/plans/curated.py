@@ -24,29 +24,29 @@ def _bound_or(tables: TableSet, name: str, build) -> DataFrame:
 
 def enrolment_profile(tables: TableSet) -> DataFrame:
     """Enrolments and offered/applicant sums by run, institution, geography and profile."""
-    return rollup_by(staging(tables, "enrolment"), spec.ENROLMENT_PROFILE_DIMS, "matriculas", ENROLMENT_SUMS)
+    return _bound_or(tables, "enrolment_profile", lambda: rollup_by(staging(tables, "enrolment"), spec.ENROLMENT_PROFILE_DIMS, "matriculas", ENROLMENT_SUMS))
 
 
 def enrolment_offer(tables: TableSet) -> DataFrame:
     """Enrolments and sums by run, institution, geography and course offer."""
-    return rollup_by(staging(tables, "enrolment"), spec.ENROLMENT_OFFER_DIMS, "matriculas", ENROLMENT_SUMS)
+    return _bound_or(tables, "enrolment_offer", lambda: rollup_by(staging(tables, "enrolment"), spec.ENROLMENT_OFFER_DIMS, "matriculas", ENROLMENT_SUMS))
 
 
 def efficiency_status(tables: TableSet) -> DataFrame:
     """Academic-efficiency records by run, institution, geography, profile and status."""
-    return rollup_by(staging(tables, "efficiency"), spec.EFFICIENCY_DIMS, "registros")
+    return _bound_or(tables, "efficiency_status", lambda: rollup_by(staging(tables, "efficiency"), spec.EFFICIENCY_DIMS, "registros"))
 
 
 def staff_headcount(tables: TableSet) -> DataFrame:
     """Staff rows and summed record counts by run, institution, class, workload, degree, bond."""
-    return rollup_by(staging(tables, "staff"), spec.STAFF_DIMS, "servidores",
-                     {"total_registros": "numero_registros"})
+    return _bound_or(tables, "staff_headcount", lambda: rollup_by(
+        staging(tables, "staff"), spec.STAFF_DIMS, "servidores", {"total_registros": "numero_registros"}))
 
 
 def finance_execution(tables: TableSet) -> DataFrame:
     """Finance rows and summed settled payments by run, budget unit, action, expense group."""
-    return rollup_by(staging(tables, "finance"), spec.FINANCE_DIMS, "registros",
-                     {"liquidacoes_totais": "liquidacoes_totais"})
+    return _bound_or(tables, "finance_execution", lambda: rollup_by(
+        staging(tables, "finance"), spec.FINANCE_DIMS, "registros", {"liquidacoes_totais": "liquidacoes_totais"}))
 
 
 def enrolment_dashboard_table(tables: TableSet) -> DataFrame:
@@ -90,7 +90,7 @@ def finance_dashboard_table(tables: TableSet) -> DataFrame:
 LONG_KEYS = ["run_id", "instance_key", "ano", "instituicao", "regiao", "uf", "municipio"]
 
 
-def kpi_summary_long(tables: TableSet) -> DataFrame:
+def _kpi_summary_long(tables: TableSet) -> DataFrame:
     """One value per run, domain indicator, year, institution and geography, across the
     four domains. Enrolment totals come from the fast table, so it is built first."""
     null = F.lit(None).cast("string")
@@ -126,7 +126,7 @@ def staff_headcount_all_runs(tables: TableSet) -> DataFrame:
 ACADEMIC = [spec.ENROLMENT, spec.EFFICIENCY]
 
 
-def data_quality_by_run(tables: TableSet) -> DataFrame:
+def _data_quality_by_run(tables: TableSet) -> DataFrame:
     """Completeness per run, instance and domain over the four staging tables.
 
     Attribute gaps count only where the domain has the attribute (institution outside
@@ -229,7 +229,7 @@ def _run_counts(tables: TableSet) -> DataFrame:
     return staged, steps, quarantined
 
 
-def ingestion_admin(tables: TableSet) -> DataFrame:
+def _ingestion_admin(tables: TableSet) -> DataFrame:
     """One operational row per load run: connection, run columns, staged rows, steps,
     quarantined rows and duration. Counts are aggregated before the joins, so the
     joins never multiply run rows."""
@@ -279,3 +279,19 @@ def finance_execution_all_runs(tables: TableSet) -> DataFrame:
     """Run-less finance execution over every staged run together."""
     dims = [d for d in spec.FINANCE_DIMS if d not in spec.RUN_KEYS]
     return rollup_by(staging(tables, "finance"), dims, "registros", {"liquidacoes_totais": "liquidacoes_totais"})
+
+
+def kpi_summary_long(tables: TableSet) -> DataFrame:
+    """One value per run, domain indicator, year, institution and geography, across the
+    four domains (the published table when one is bound)."""
+    return _bound_or(tables, "kpi_summary_long", lambda: _kpi_summary_long(tables))
+
+
+def data_quality_by_run(tables: TableSet) -> DataFrame:
+    """Completeness per run, instance and domain (the published table when bound)."""
+    return _bound_or(tables, "data_quality_by_run", lambda: _data_quality_by_run(tables))
+
+
+def ingestion_admin(tables: TableSet) -> DataFrame:
+    """One operational row per load run (the published table when bound)."""
+    return _bound_or(tables, "ingestion_admin", lambda: _ingestion_admin(tables))

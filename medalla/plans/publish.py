@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from medalla import spec
@@ -73,3 +74,26 @@ def publish_curated_layer(tables: TableSet, out_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def bind_published(tables: TableSet, out_dir: str) -> TableSet:
+    """A table set whose staging and curated relations read the tables a previous
+    publish wrote under ``out_dir``: reports then scan the small written tables, with
+    partition and column pruning, instead of recomputing them from raw rows. A written
+    table with no rows (no data files) is read with the schema its builder gives."""
+    spark = tables.spark
+
+    def read(path: str, like) -> DataFrame:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            return read_written(spark, path, like())
+
+    bound = tables
+    for d in spec.DOMAINS:
+        df = read(f"{out_dir}/staging/{d.key}",
+                  lambda d=d: build_staging(tables, d).withColumn("processed_at", F.current_timestamp()))
+        bound = bound.with_table(f"stg_{d.key}", df)
+    for name, build, _parts in RELATIONS:
+        bound = bound.with_table(name, read(f"{out_dir}/curated/{name}", lambda b=build: b(tables)))
+    return bound

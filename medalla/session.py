@@ -1,4 +1,12 @@
-"""Spark session defaults for running the jobs."""
+"""Spark session defaults for running the jobs.
+
+On a cluster, size shuffles from the data rather than the core count: the widest
+shuffle (the staging dedup) moves roughly the staged columns of every selected raw row,
+so set ``spark.sql.shuffle.partitions`` (or AQE's
+``spark.sql.adaptive.coalescePartitions.initialPartitionNum``) to about that volume
+divided by 128 MB and let AQE coalesce small partitions and split skewed ones.
+``spark.checkpoint.dir`` must name a folder every executor can reach.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +19,7 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     # Runtime broadcast only for sides AQE measured below this size.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

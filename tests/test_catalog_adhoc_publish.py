@@ -85,3 +85,15 @@ def test_sync_is_rerunnable(spark, sf001, scratch):
     second = {r.step: r.rows for r in sync.sync_instance_run(t, scratch).collect()}
     assert first == second and "failed_step" not in first
     assert spark.read.parquet(f"{scratch}/runs").filter(F.col("status") == "success").count() == 1
+
+
+def test_reports_over_published_layer_equal_recomputed(spark, sf0001, scratch):
+    from medalla.plans import publish, reports
+
+    t = TableSet(spark, sf0001)
+    publish.publish_curated_layer(t, scratch).collect()
+    bound = publish.bind_published(t, scratch)
+    for fn in (reports.enrolment_kpis, reports.top_courses_by_offer, reports.efficiency_kpis, reports.staff_kpis,
+               reports.kpi_totals_by_domain_year, reports.latest_ingestions):
+        a, b = fn(t), fn(bound)
+        assert a.exceptAll(b.select(*a.columns)).count() == 0 and b.select(*a.columns).exceptAll(a).count() == 0
