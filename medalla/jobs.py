@@ -454,3 +454,8 @@ def catalog_selection_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 def selection_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Selected years missing from the catalogue and selected pairs without a link."""
     return catalog.selection_validation(_t(spark, base_dir))
+
+
+def enrolment_by_axis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrolments per technological axis and sub-axis."""
+    return reports.enrolment_by_axis(_t(spark, base_dir))

@@ -246,3 +246,10 @@ def enrolment_totals_by_year_institution(tables: TableSet, filters: Filters = No
     g = _enrol(tables, filters).groupBy("ano", "instituicao").agg(*_sums3())
     return top_k(g, [F.col("ano").desc_nulls_last(), F.col("matriculas").desc_nulls_last(),
                      F.col("instituicao").asc_nulls_last()], k)
+
+
+def enrolment_by_axis(tables: TableSet, filters: Filters = None) -> DataFrame:
+    """Enrolments, places and applicants per technological axis and sub-axis. The fast
+    table has no axis columns, so this reads the offer relation (routing by columns)."""
+    src = apply_filters(curated.enrolment_offer(tables), filters)
+    return src.groupBy("eixo_tecnologico", "subeixo_tecnologico").agg(*_sums3())
