@@ -141,3 +141,56 @@ def detect_file_encoding(tables: TableSet) -> DataFrame:
     p = file_prefixes(tables["source_lines"])
     return p.select("download_id", choose_encoding(F.col("sample")).alias("encoding"),
                     F.octet_length("sample").alias("sample_bytes"))
+
+
+RAW_KEY = ["run_id", "download_id", "source_row_number"]
+
+
+def land_files(tables: TableSet, lines: DataFrame, downloads: DataFrame, out_dir: str,
+               ingested_at=None) -> DataFrame:
+    """Land fetched files held as lines into the raw tables under ``out_dir``.
+
+    Each file goes to its domain's raw table (insert-ignore on run, file and row
+    number, partitioned by run_id); files of unknown domains and data lines with extra
+    cells go to the quarantine table; the header of every file goes to the header log;
+    and the download table records each file as landed with its landed row count.
+    Returns the per-download landed counts. Rerunning with the same input changes
+    nothing."""
+    from medalla.operators.sinks import insert_ignore, path_exists, replace_partitions, upsert_by_key
+
+    spark = tables.spark
+    stamp = ingested_at if ingested_at is not None else F.current_timestamp()
+    run_ids = downloads.select("run_id").distinct()
+    counts = []
+    for d in spec.DOMAINS:
+        columns = [c for c in tables[d.raw_table].columns if c not in spec.LINEAGE_COLUMNS]
+        rows = land_domain_rows(lines, downloads, d, columns, ingested_at=stamp)
+        path = f"{out_dir}/raw/{d.raw_table}"
+        insert_ignore(spark, rows, path, RAW_KEY, [F.col("raw_record_id")], ["run_id"])
+        if path_exists(spark, path):
+            counts.append(spark.read.parquet(path).join(run_ids, "run_id", "left_semi").join(
+                downloads.select("download_id"), "download_id", "left_semi").groupBy("download_id").agg(
+                F.count(F.lit(1)).alias("landed_rows")))
+    known = spark.createDataFrame([(k,) for k in spec.DOMAIN_REGISTRY], "tipo_microdados string")
+    unknown = downloads.join(F.broadcast(known), "tipo_microdados", "left_anti")
+    lineage = downloads.select("download_id", "run_id").dropDuplicates(["download_id"])
+    extras = csv_lines.extra_cells(csv_lines.parsed_lines(lines)).join(lineage, "download_id")
+    rejected = unknown.select(
+        "run_id", "download_id", F.lit(None).cast("int").alias("source_row_number"),
+        F.lit("unsupported_domain").alias("error_type"), F.lit(None).cast("array<string>").alias("extra_values"),
+        F.lit(None).cast("string").alias("raw_line_text"))
+    replace_partitions(extras.select(*rejected.columns).unionByName(rejected), f"{out_dir}/quarantine", ["run_id"])
+    replace_partitions(csv_lines.header_log(lines).join(lineage, "download_id"), f"{out_dir}/download_columns",
+                       ["run_id"])
+    landed = counts[0] if counts else spark.createDataFrame([], "download_id bigint, landed_rows bigint")
+    for c in counts[1:]:
+        landed = landed.unionByName(c)
+    landed = landed.groupBy("download_id").agg(F.sum("landed_rows").alias("landed_rows"))
+    status = downloads.join(landed, "download_id", "left").withColumns({
+        "status": F.when(F.col("landed_rows").isNotNull(), "success").when(
+            F.col("tipo_microdados").isin(*spec.DOMAIN_REGISTRY), F.col("status")).otherwise("failed"),
+        "row_count_raw": F.coalesce(F.col("landed_rows"), F.col("row_count_raw")),
+        "finished_at": F.coalesce(F.col("finished_at"), F.current_timestamp()),
+    }).drop("landed_rows")
+    upsert_by_key(spark, status, f"{out_dir}/downloads", ["download_id"], ["run_id"])
+    return landed

@@ -25,17 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalla import spec
-from medalla.operators.sinks import insert_ignore, path_exists, replace_partitions, upsert_by_key
+from medalla.operators.sinks import path_exists, replace_partitions, upsert_by_key
 from medalla.plans import publish, quality
 from medalla.plans.catalog import catalog_entries, select_entries
-from medalla.plans.ingest import land_domain_rows
+from medalla.plans.ingest import land_files
 from medalla.plans.staging import build_staging
-from medalla.sources import csv_lines
 from medalla.sources.tables import TableSet
 
-RAW_KEY = ["run_id", "download_id", "source_row_number"]
-
-
 def pick_run(tables: TableSet) -> str | None:
     """The run owning the most recently started download whose lines are present."""
     lines = tables["source_lines"].select("download_id").distinct()
@@ -44,18 +40,14 @@ def pick_run(tables: TableSet) -> str | None:
     return row[0] if row else None
 
 
-def _raw_columns(tables: TableSet, d: spec.Domain) -> list[str]:
-    return [c for c in tables[d.raw_table].columns if c not in spec.LINEAGE_COLUMNS]
-
-
 def sync_instance_run(tables: TableSet, out_dir: str, run_id: str | None = None) -> DataFrame:
     """Run the sync for ``run_id`` (by default the run of the latest fetched file)."""
     spark = tables.spark
     run_id = run_id or pick_run(tables)
-    report: list[tuple[str, str, int]] = []
+    report: list[tuple[str, str, int, str | None]] = []
 
     def done(step: str, rows: int) -> None:
-        report.append((step, "success", int(rows)))
+        report.append((step, "success", int(rows), None))
 
     runs_path = f"{out_dir}/runs"
     run = tables["load_runs"].filter(F.col("run_id") == run_id).dropDuplicates(["run_id"])
@@ -73,27 +65,15 @@ def sync_instance_run(tables: TableSet, out_dir: str, run_id: str | None = None)
 
         downloads = tables["file_downloads"].filter(F.col("run_id") == run_id)
         lines = tables["source_lines"].join(downloads.select("download_id"), "download_id", "left_semi")
-        landed_tables = tables
-        landed_rows = 0
         stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+        landed = land_files(tables, lines, downloads, out_dir, ingested_at=stamp)
+        landed_rows = landed.agg(F.coalesce(F.sum("landed_rows"), F.lit(0))).first()[0]
+        landed_tables = tables
         for d in spec.DOMAINS:
-            rows = land_domain_rows(lines, downloads, d, _raw_columns(tables, d), ingested_at=stamp)
             path = f"{out_dir}/raw/{d.raw_table}"
-            insert_ignore(spark, rows, path, RAW_KEY, [F.col("raw_record_id")], ["run_id"])
             if path_exists(spark, path):
                 landed_tables = landed_tables.with_table(d.raw_table, spark.read.parquet(path).select(
                     *tables[d.raw_table].columns))
-                landed_rows += spark.read.parquet(path).filter(F.col("run_id") == run_id).count()
-        unknown = downloads.join(F.broadcast(spark.createDataFrame(
-            [(k,) for k in spec.DOMAIN_REGISTRY], "tipo_microdados string")), "tipo_microdados", "left_anti")
-        extras = csv_lines.extra_cells(csv_lines.parsed_lines(lines)).withColumn("run_id", F.lit(run_id))
-        rejected = unknown.select(
-            F.lit(run_id).alias("run_id"), "download_id", F.lit(None).cast("int").alias("source_row_number"),
-            F.lit("unsupported_domain").alias("error_type"), F.lit(None).cast("array<string>").alias("extra_values"),
-            F.lit(None).cast("string").alias("raw_line_text"))
-        replace_partitions(extras.select(*rejected.columns).unionByName(rejected), f"{out_dir}/quarantine", ["run_id"])
-        replace_partitions(csv_lines.header_log(lines).withColumn("run_id", F.lit(run_id)),
-                           f"{out_dir}/download_columns", ["run_id"])
         done("extract_raw", landed_rows)
 
         staged_rows = 0
@@ -116,11 +96,12 @@ def sync_instance_run(tables: TableSet, out_dir: str, run_id: str | None = None)
         replace_partitions(checks, f"{out_dir}/run_checks", ["run_id"])
         done("run_quality_checks", spark.read.parquet(f"{out_dir}/run_checks").filter(F.col("run_id") == run_id).count())
         final_status = "success"
-    except Exception:
-        report.append(("failed_step", "failed", 0))
+    except Exception as exc:
+        report.append(("failed_step", "failed", 0, f"{type(exc).__name__}: {str(exc)[:500]}"))
         final_status = "failed"
     finished = run.withColumns({"status": F.lit(final_status), "finished_at": F.current_timestamp()})
     upsert_by_key(spark, finished, runs_path, ["run_id"], ["instance_key"])
     done("finalize_run", 1)
-    rows = [(run_id, i + 1, step, status, n) for i, (step, status, n) in enumerate(report)]
-    return spark.createDataFrame(rows, "run_id string, step_order int, step string, status string, rows bigint")
+    rows = [(run_id, i + 1, step, status, n, err) for i, (step, status, n, err) in enumerate(report)]
+    return spark.createDataFrame(
+        rows, "run_id string, step_order int, step string, status string, rows bigint, error_message string")

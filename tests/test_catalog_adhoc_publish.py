@@ -97,3 +97,22 @@ def test_reports_over_published_layer_equal_recomputed(spark, sf0001, scratch):
                reports.kpi_totals_by_domain_year, reports.latest_ingestions):
         a, b = fn(t), fn(bound)
         assert a.exceptAll(b.select(*a.columns)).count() == 0 and b.select(*a.columns).exceptAll(a).count() == 0
+
+
+def test_land_files_counts_quarantine_and_status(spark, sf001, scratch):
+    from medalla.plans import ingest
+
+    t = TableSet(spark, sf001)
+    downloads = t["file_downloads"].join(t["source_lines"].select("download_id").distinct(), "download_id", "left_semi")
+    lines = t["source_lines"]
+    landed = {r.download_id: r.landed_rows for r in ingest.land_files(t, lines, downloads, scratch).collect()}
+    again = {r.download_id: r.landed_rows for r in ingest.land_files(t, lines, downloads, scratch).collect()}
+    assert landed == again and landed
+    data_lines = {r.download_id: r.n for r in lines.filter("line_number > 1 AND line_text <> ''").groupBy(
+        "download_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for did, n in landed.items():
+        assert n == data_lines[did]
+    status = {r.download_id: (r.status, r.row_count_raw) for r in spark.read.parquet(f"{scratch}/downloads").collect()}
+    assert all(status[d] == ("success", n) for d, n in landed.items())
+    q = spark.read.parquet(f"{scratch}/quarantine").filter(F.col("error_type") == "csv_extra_columns").count()
+    assert q == ingest.quarantine_extra_cells(t).count()
