@@ -38,8 +38,10 @@ RELATIONS: list[tuple[str, Callable[[TableSet], DataFrame], list[str] | None]] =
     ("ingestion_dashboard", curated.ingestion_dashboard, None),
 ]
 # Relations that later relations read back once written.
-REUSED = {"enrolment_dashboard_table", "efficiency_dashboard_table", "staff_dashboard_table",
-          "finance_dashboard_table", "ingestion_dashboard"}
+REUSED = {"ingestion_admin", "efficiency_status", "staff_headcount", "finance_execution", "enrolment_dashboard_table",
+          "efficiency_dashboard_table", "staff_dashboard_table", "finance_dashboard_table", "ingestion_dashboard"}
+# Columns each written relation is sorted by inside its files, for row-group skipping.
+SORT_WITHIN = {"enrolment_dashboard_table": ["instituicao"], "kpi_summary_long": ["dominio", "instituicao"]}
 
 
 def write_staging(tables: TableSet, out_dir: str) -> TableSet:
@@ -64,7 +66,7 @@ def publish_curated_layer(tables: TableSet, out_dir: str) -> DataFrame:
     for name, build, partition_by in RELATIONS:
         path = f"{out_dir}/curated/{name}"
         df = build(bound)
-        materialize(df, path, partition_by)
+        materialize(df, path, partition_by, SORT_WITHIN.get(name))
         written = read_written(spark, path, df)
         if name in REUSED:
             bound = bound.with_table(name, written)
