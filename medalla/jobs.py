@@ -459,3 +459,12 @@ def selection_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def enrolment_by_axis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrolments per technological axis and sub-axis."""
     return reports.enrolment_by_axis(_t(spark, base_dir))
+
+
+def relation_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the curated layer and list its relations with group, description and rows."""
+    from medalla.operators.sinks import scratch_path
+
+    t = _t(spark, base_dir)
+    counts = publish.publish_curated_layer(t, out_dir or scratch_path(spark, "curated"))
+    return publish.relation_catalog(t, counts)

@@ -99,3 +99,22 @@ def bind_published(tables: TableSet, out_dir: str) -> TableSet:
     for name, build, _parts in RELATIONS:
         bound = bound.with_table(name, read(f"{out_dir}/curated/{name}", lambda b=build: b(tables)))
     return bound
+
+
+# Groups of the published relations, for the relation catalogue.
+RELATION_GROUPS = {
+    "ingestion_admin": "operational", "ingestion_dashboard": "operational", "data_quality_by_run": "quality",
+    "enrolment_profile": "enrolment", "enrolment_offer": "enrolment", "enrolment_dashboard_table": "enrolment",
+    "efficiency_status": "efficiency", "efficiency_dashboard_table": "efficiency", "staff_headcount": "staff",
+    "staff_dashboard_table": "staff", "finance_execution": "finance", "finance_dashboard_table": "finance",
+    "kpi_summary_long": "summary",
+}
+
+
+def relation_catalog(tables: TableSet, counts: DataFrame) -> DataFrame:
+    """The published relations with their group, a one-line description (from each
+    builder's documentation) and the row counts of a publish run."""
+    rows = [(name, RELATION_GROUPS.get(name, "curated"), (build.__doc__ or "").strip().split("\n")[0])
+            for name, build, _parts in RELATIONS]
+    meta = tables.spark.createDataFrame(rows, "relation_name string, grupo string, description string")
+    return F.broadcast(meta).join(counts, "relation_name", "left")
