@@ -24,17 +24,20 @@ def _bound_or(tables: TableSet, name: str, build) -> DataFrame:
 
 def enrolment_profile(tables: TableSet) -> DataFrame:
     """Enrolments and offered/applicant sums by run, institution, geography and profile."""
-    return _bound_or(tables, "enrolment_profile", lambda: rollup_by(staging(tables, "enrolment"), spec.ENROLMENT_PROFILE_DIMS, "matriculas", ENROLMENT_SUMS))
+    return _bound_or(tables, "enrolment_profile", lambda: rollup_by(
+        staging(tables, "enrolment"), spec.ENROLMENT_PROFILE_DIMS, "matriculas", ENROLMENT_SUMS))
 
 
 def enrolment_offer(tables: TableSet) -> DataFrame:
     """Enrolments and sums by run, institution, geography and course offer."""
-    return _bound_or(tables, "enrolment_offer", lambda: rollup_by(staging(tables, "enrolment"), spec.ENROLMENT_OFFER_DIMS, "matriculas", ENROLMENT_SUMS))
+    return _bound_or(tables, "enrolment_offer", lambda: rollup_by(
+        staging(tables, "enrolment"), spec.ENROLMENT_OFFER_DIMS, "matriculas", ENROLMENT_SUMS))
 
 
 def efficiency_status(tables: TableSet) -> DataFrame:
     """Academic-efficiency records by run, institution, geography, profile and status."""
-    return _bound_or(tables, "efficiency_status", lambda: rollup_by(staging(tables, "efficiency"), spec.EFFICIENCY_DIMS, "registros"))
+    return _bound_or(tables, "efficiency_status", lambda: rollup_by(
+        staging(tables, "efficiency"), spec.EFFICIENCY_DIMS, "registros"))
 
 
 def staff_headcount(tables: TableSet) -> DataFrame:

@@ -148,9 +148,12 @@ def payload_column_profile(tables: TableSet, run_id: str | None = None, n: int =
     smallest = per_value.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
     examples = smallest.groupBy("column_name").agg(
         F.array_sort(F.collect_list(F.struct(F.col("value").cast("binary").alias("k"), "value", "rows"))).alias("_v"))
-    examples = examples.select("column_name", F.flatten(F.transform("_v", lambda x: F.array_repeat(x["value"], x["rows"].cast("int")))).alias("example_values"))
+    repeated = F.transform("_v", lambda x: F.array_repeat(x["value"], x["rows"].cast("int")))
+    examples = examples.select("column_name", F.flatten(repeated).alias("example_values"))
+    # stats and examples hold one row per column of the table: a bound known up front.
     names = tables.spark.createDataFrame([(c,) for c in cols], "column_name string")
-    return names.join(F.broadcast(stats), "column_name", "left").join(F.broadcast(examples), "column_name", "left").select(
+    joined = names.join(F.broadcast(stats), "column_name", "left").join(F.broadcast(examples), "column_name", "left")
+    return joined.select(
         "column_name",
         F.coalesce("populated_rows", F.lit(0)).cast("bigint").alias("populated_rows"),
         F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
