@@ -75,11 +75,27 @@ def _typed(c: spec.StagingColumn) -> F.Column:
     return blank_to_null(F.col(c.raw)).alias(c.name)
 
 
-def build_staging(tables: TableSet, domain: spec.Domain | str) -> DataFrame:
-    """The staging rows of one domain, computed from its raw table (lazy)."""
+def content_hash(columns: list[str]) -> F.Column:
+    """A 64-bit hash of the given business columns (null and empty text kept apart)."""
+    return F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in columns],
+                      *[F.col(c).isNull() for c in columns]).cast("string")
+
+
+def build_staging(tables: TableSet, domain: spec.Domain | str, dedup_on_content: bool = False) -> DataFrame:
+    """The staging rows of one domain, computed from its raw table (lazy).
+
+    By default the dedup key is the landed ``record_hash``, which covers the file row
+    (row number and file name included): only re-landed copies of one file row collapse.
+    With ``dedup_on_content`` the key is a hash of the business columns instead, so rows
+    repeating the same business content within a download also collapse to the latest.
+    """
     d = _domain(domain)
     sources = sorted({c.raw for c in d.columns if c.kind != "null"})
-    slim = selected_rows(tables, d).select(
+    selected = selected_rows(tables, d)
+    if dedup_on_content:
+        business = [c for c in tables[d.raw_table].columns if c not in spec.LINEAGE_COLUMNS]
+        selected = selected.withColumn("record_hash", content_hash(business))
+    slim = selected.select(
         "download_id", "instance_key", "record_hash", "raw_record_id", "run_id",
         *[s for s in sources if s not in ("instance_key",)],
     )

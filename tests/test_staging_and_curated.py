@@ -98,3 +98,14 @@ def test_curated_invariants_on_sample(spark, sf001):
             F.sum("matriculas").alias("m"))
         assert part.count() == direct.count()
         assert part.agg(F.sum("matriculas")).first()[0] == staged
+
+
+def test_content_dedup_option_collapses_repeated_business_rows(spark, sf001):
+    from medalla.plans import quality
+    from medalla.sources.tables import TableSet
+
+    t = TableSet(spark, sf001)
+    default = staging.build_staging(t, "enrolment").count()
+    by_content = staging.build_staging(t, "enrolment", dedup_on_content=True).count()
+    repeats = quality.business_duplicate_rows(t).agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    assert by_content < default and default - by_content <= repeats
