@@ -59,11 +59,25 @@ def instance_requests(tables: TableSet) -> DataFrame:
         "instance_key", "ano_base", "tipo_microdados", F.col("configured_microdados_url").alias("microdados_url"))
 
 
-def select_catalog_entries(tables: TableSet, strict: bool = False) -> DataFrame:
-    """Catalogue entries each instance's active selections pick. In strict mode a
-    request matching nothing raises ``MissingCatalogEntries`` naming year and domain
-    (only the missing requests reach the driver)."""
-    out = select_entries(catalog_entries(tables), instance_requests(tables))
+def matrix_requests(tables: TableSet) -> DataFrame:
+    """Requests as the full matrix of each instance's selected years and domains (for
+    instances configured by lists rather than links): each instance's two short lists
+    are exploded in turn, so no join multiplies rows."""
+    from medalla.plans.runs import instance_config_assembly
+
+    cfg = instance_config_assembly(tables).filter(F.col("selection_count") > 0)
+    years = cfg.select("instance_key", F.explode("anos").alias("ano_base"), "tipos")
+    return years.select("instance_key", "ano_base", F.explode("tipos").alias("tipo_microdados"),
+                        F.lit(None).cast("string").alias("microdados_url"))
+
+
+def select_catalog_entries(tables: TableSet, strict: bool = False, matrix: bool = False) -> DataFrame:
+    """Catalogue entries each instance's active selections pick (or, with ``matrix``,
+    every selected year crossed with every selected domain). In strict mode a request
+    matching nothing raises ``MissingCatalogEntries`` naming year and domain (only the
+    missing requests reach the driver)."""
+    requests = matrix_requests(tables) if matrix else instance_requests(tables)
+    out = select_entries(catalog_entries(tables), requests)
     if strict:
         missing = out.filter(F.col("status") == "missing").select("instance_key", "ano_base", "tipo_microdados").limit(20).collect()
         if missing:

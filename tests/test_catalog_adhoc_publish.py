@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medalla import jobs
-from medalla.plans import adhoc, catalog, sync
+from medalla.plans import adhoc, catalog, runs, sync
 from medalla.sources.report_payload import EmptyCatalog, decode_catalog, require_entries
 from medalla.sources.tables import TableSet
 from tests.helpers import table_set
@@ -116,3 +116,13 @@ def test_land_files_counts_quarantine_and_status(spark, sf001, scratch):
     assert all(status[d] == ("success", n) for d, n in landed.items())
     q = spark.read.parquet(f"{scratch}/quarantine").filter(F.col("error_type") == "csv_extra_columns").count()
     assert q == ingest.quarantine_extra_cells(t).count()
+
+
+def test_matrix_requests_cover_years_times_domains(spark, sf001):
+    t = TableSet(spark, sf001)
+    cfg = {r.instance_key: (len(r.anos), len(r.tipos)) for r in runs.instance_config_assembly(t).collect()
+           if r.selection_count}
+    got = {r.instance_key: r.n for r in catalog.matrix_requests(t).groupBy("instance_key").count()
+           .withColumnRenamed("count", "n").collect()}
+    assert got == {k: a * b for k, (a, b) in cfg.items()}
+    assert catalog.select_catalog_entries(t, matrix=True).filter(F.col("status") == "selected").count() > 0
