@@ -13,6 +13,19 @@ DEFAULT_LIMIT = 500
 MAX_LIMIT = 5000
 
 
+def relation(tables: TableSet, name: str) -> DataFrame:
+    """A table of the set, or a curated relation or staging table by its published name
+    (``stg_<domain>`` for staging); curated relations are built lazily from the set."""
+    from medalla.plans import publish, staging
+
+    builders = {n: b for n, b, _p in publish.RELATIONS}
+    if name in builders:
+        return builders[name](tables)
+    if name.startswith("stg_") and name[4:] in ("enrolment", "efficiency", "staff", "finance"):
+        return staging.staging(tables, name[4:])
+    return tables[name]
+
+
 class QueryRejected(ValueError):
     """Raised when ad-hoc text is not a single read-only query."""
 
@@ -24,8 +37,8 @@ def bounded_query(tables: TableSet, text: str, n: int = DEFAULT_LIMIT,
 
     The text is placed inside ``SELECT * FROM (...)``, so only a query can parse: a
     command such as INSERT, DROP or SET is a syntax error there and nothing runs. A
-    statement separator is refused outright. ``views`` names tables of the set to
-    expose as temporary views first.
+    statement separator is refused outright. ``views`` names tables, curated
+    relations or staging tables to expose as temporary views first.
     """
     if not 1 <= n <= MAX_LIMIT:
         raise QueryRejected(f"row limit must be between 1 and {MAX_LIMIT}")
@@ -35,6 +48,6 @@ def bounded_query(tables: TableSet, text: str, n: int = DEFAULT_LIMIT,
     if ";" in body:
         raise QueryRejected("only one statement is allowed")
     for name in views:
-        tables[name].createOrReplaceTempView(name)
+        relation(tables, name).createOrReplaceTempView(name)
     df = tables.spark.sql(f"SELECT * FROM (\n{body}\n) AS adhoc_query")
     return bounded(df, n)

@@ -126,3 +126,11 @@ def test_matrix_requests_cover_years_times_domains(spark, sf001):
            .withColumnRenamed("count", "n").collect()}
     assert got == {k: a * b for k, (a, b) in cfg.items()}
     assert catalog.select_catalog_entries(t, matrix=True).filter(F.col("status") == "selected").count() > 0
+
+
+def test_bounded_query_over_curated_relation(spark, sf0001):
+    t = TableSet(spark, sf0001)
+    out = adhoc.bounded_query(
+        t, "SELECT uf, SUM(matriculas) AS m FROM enrolment_dashboard_table GROUP BY uf ORDER BY m DESC", 5,
+        views=["enrolment_dashboard_table"]).collect()
+    assert 0 < len(out) <= 5 and "truncated" in out[0].asDict()
