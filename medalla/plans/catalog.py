@@ -48,7 +48,8 @@ def select_entries(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     ).distinct()
     w = Window.partitionBy("instance_key").orderBy(
         F.coalesce(F.col("ano_base").try_cast("int"), F.lit(0)).desc(), domain_rank(F.col("tipo_microdados")),
-        F.col("microdados_url").asc_nulls_last())
+        F.col("microdados_url").asc_nulls_last(), F.col("ano_base"), F.col("tipo_microdados"),
+        F.col("selection_source"))
     return out.withColumn("selection_rank", F.row_number().over(w).cast("int"))
 
 
