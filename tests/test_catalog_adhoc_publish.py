@@ -134,3 +134,23 @@ def test_bounded_query_over_curated_relation(spark, sf0001):
         t, "SELECT uf, SUM(matriculas) AS m FROM enrolment_dashboard_table GROUP BY uf ORDER BY m DESC", 5,
         views=["enrolment_dashboard_table"]).collect()
     assert 0 < len(out) <= 5 and "truncated" in out[0].asDict()
+
+
+def test_explicit_triples_and_strict_failure(spark):
+    # Made-up catalogue and selections for the test.
+    downloads = spark.createDataFrame(
+        [("2024", "Matrículas", "u/m2024"), ("2024", "Servidores", "u/s2024")],
+        "ano_base string, tipo_microdados string, microdados_url string")
+    sel = spark.createDataFrame(
+        [("i", "2024", "Matrículas", "u/m2024", True)],
+        "instance_key string, ano_base string, tipo_microdados string, configured_microdados_url string, is_active boolean")
+    t = table_set(spark, {"file_downloads": downloads, "selections": sel})
+    out = catalog.select_catalog_entries(t, strict=True).collect()
+    assert [(r.microdados_url, r.selection_source, r.status, r.selection_rank) for r in out] == [
+        ("u/m2024", "selected_downloads", "selected", 1)]
+    flags = {r.microdados_url: r.is_selected for r in catalog.catalog_selection_flags(t).collect()}
+    assert flags == {"u/m2024": True, "u/s2024": False}
+    missing = spark.createDataFrame([("i", "2023", "Financeiro", None, True)], sel.schema)
+    with pytest.raises(catalog.MissingCatalogEntries, match="2023/Financeiro"):
+        catalog.select_catalog_entries(table_set(spark, {"file_downloads": downloads, "selections": missing}),
+                                       strict=True)
