@@ -194,3 +194,16 @@ def land_files(tables: TableSet, lines: DataFrame, downloads: DataFrame, out_dir
     }).drop("landed_rows")
     upsert_by_key(spark, status, f"{out_dir}/downloads", ["download_id"], ["run_id"])
     return landed
+
+
+def land_stored_files(tables: TableSet, file_paths: DataFrame, out_dir: str, encoding: str | None = None) -> DataFrame:
+    """Land fetched files from storage: ``file_paths`` maps file_path to download_id
+    (rows of file_downloads give each file's run, year and domain). Files are read as
+    numbered lines, decoded with their probed (or the given) encoding and landed with
+    ``land_files``. Returns the per-download landed counts."""
+    from medalla.sources import files
+
+    paths = [r[0] for r in file_paths.select("file_path").distinct().collect()]
+    lines = files.lines_for_downloads(files.read_lines(tables.spark, paths, encoding), file_paths)
+    downloads = tables["file_downloads"].join(file_paths.select("download_id"), "download_id", "left_semi")
+    return land_files(tables, lines, downloads, out_dir)

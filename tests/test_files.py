@@ -52,3 +52,41 @@ def test_line_numbers_across_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(got) == 20000
     assert all(int(r.t.split(";")[0]) == r.line_number for r in got)
+
+
+def test_land_stored_files(spark, scratch):
+    import datetime as dt
+
+    from medalla import spec
+    from medalla.plans import ingest
+    from tests.helpers import table_set
+
+    folder = f"{scratch}/in"
+    _write(folder)
+    staff_path = f"file:{folder}/servidores_2024.csv"
+    enrol_path = f"file:{folder}/microdados_2024_matriculas.csv.gz"
+    paths = spark.createDataFrame([(staff_path, 11), (enrol_path, 12)], "file_path string, download_id long")
+    t0 = dt.datetime(2026, 1, 1)
+    downloads = spark.createDataFrame(
+        [(11, "r", "i", "2024", spec.STAFF, "u11", "servidores_2024.csv", "", None, "running", t0, None),
+         (12, "r", "i", "2024", spec.ENROLMENT, "u12", "microdados_2024_matriculas.csv.gz", "", None, "running", t0, None)],
+        "download_id long, run_id string, instance_key string, ano_base string, tipo_microdados string, "
+        "microdados_url string, source_file_name string, source_file_sha256 string, row_count_raw long, status string, "
+        "started_at timestamp, finished_at timestamp")
+    raw_schema = {d.raw_table: ", ".join(
+        [f"{c} {'bigint' if c in ('raw_record_id', 'download_id') else 'int' if c == 'source_row_number' else 'timestamp' if c == 'ingested_at' else 'string'}"
+         for c in spec.LINEAGE_COLUMNS] + [f"{c} string" for c in cols])
+        for d, cols in [(spec.ENROLMENT_DOMAIN, ["codigo_da_matricula", "nome"]),
+                        (spec.EFFICIENCY_DOMAIN, ["ano"]),
+                        (spec.STAFF_DOMAIN, ["classe", "instituicao", "numero_de_registros"]),
+                        (spec.FINANCE_DOMAIN, ["uo"])]}
+    frames = {name: spark.createDataFrame([], schema) for name, schema in raw_schema.items()}
+    frames["file_downloads"] = downloads
+    t = table_set(spark, frames)
+    landed = {r.download_id: r.landed_rows for r in ingest.land_stored_files(t, paths, f"{scratch}/out").collect()}
+    assert landed == {11: 2, 12: 2}
+    staff = spark.read.parquet(f"{scratch}/out/raw/staff_src").orderBy("source_row_number").collect()
+    assert [(r.classe, r.instituicao, r.numero_de_registros) for r in staff] == [("D", "IFPR – X", "1"), ("E", "IFSC", "2")]
+    enrol = spark.read.parquet(f"{scratch}/out/raw/enrol_src").orderBy("source_row_number").collect()
+    assert [(r.codigo_da_matricula, r.source_record_id, r.source_row_number) for r in enrol] == [
+        ("123", "123", 1), ("456", "456", 2)]
