@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from medalla import spec
-from medalla.operators.sinks import materialize, read_written
+from medalla.operators.sinks import materialize, read_written, replace_run_rows
 from medalla.plans import curated
 from medalla.plans.staging import build_staging
 from medalla.sources.tables import TableSet
@@ -118,3 +118,54 @@ def relation_catalog(tables: TableSet, counts: DataFrame) -> DataFrame:
             for name, build, _parts in RELATIONS]
     meta = tables.spark.createDataFrame(rows, "relation_name string, grupo string, description string")
     return F.broadcast(meta).join(counts, "relation_name", "left")
+
+
+def _restrict_to_runs(tables: TableSet, run_ids: list[str]) -> TableSet:
+    """The table set with raw and run tables cut to the given runs."""
+    runs = F.col("run_id").isin(run_ids)
+    out = tables
+    for name in [d.raw_table for d in spec.DOMAINS] + ["load_runs", "step_events", "quarantine"]:
+        out = out.with_table(name, tables[name].filter(runs))
+    return out
+
+
+def stage_runs(tables: TableSet, out_dir: str, run_ids: list[str], write: bool = True) -> TableSet:
+    """Replace the staging rows of ``run_ids`` under ``out_dir`` (unless ``write`` is
+    false) and return the runs' table set whose staging reads the written rows."""
+    spark = tables.spark
+    part = _restrict_to_runs(tables, run_ids)
+    bound = part
+    for d in spec.DOMAINS:
+        path = f"{out_dir}/staging/{d.key}"
+        df = build_staging(part, d).withColumn("processed_at", F.current_timestamp())
+        if write:
+            replace_run_rows(spark, df, path, run_ids, ["run_id"])
+        bound = bound.with_table(f"stg_{d.key}", read_written(spark, path, df).filter(F.col("run_id").isin(run_ids)))
+    return bound
+
+
+def publish_runs(tables: TableSet, out_dir: str, run_ids: list[str], staged: bool = False) -> DataFrame:
+    """Incremental publish: replace only the rows of ``run_ids`` in the staging tables
+    and in every curated relation under ``out_dir`` (as written by
+    ``publish_curated_layer``). A download belongs to one run, so a run's staging rows
+    depend only on its own raw rows, and every curated relation is keyed by run: the
+    result equals a full publish while reading and writing only the runs' data (plus the
+    small aggregate relations, which are rewritten whole). With ``staged`` the runs'
+    staging rows are taken as already written under ``out_dir`` (see ``stage_runs``).
+    Returns row counts of the runs' rows per relation."""
+    spark = tables.spark
+    bound = stage_runs(tables, out_dir, run_ids, write=not staged)
+    counts = []
+    for name, build, partition_by in RELATIONS:
+        path = f"{out_dir}/curated/{name}"
+        df = build(bound)
+        replace_run_rows(spark, df, path, run_ids, partition_by)
+        written = read_written(spark, path, df).filter(F.col("run_id").isin(run_ids))
+        if name in REUSED:
+            bound = bound.with_table(name, written)
+        counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("relation_name"), "row_count"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

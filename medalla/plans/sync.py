@@ -8,8 +8,8 @@ Steps, each a Spark job writing under ``out_dir``:
 3. land the run's fetched files: parse their lines, route each file to its domain's raw
    table (unknown domains to quarantine), insert-ignore rows on (run, file, row number),
    quarantine extra cells, log headers;
-4. stage the landed rows of the run (partition replace by run_id);
-5. publish every curated relation from the staging tables;
+4. stage the landed rows of the run (its rows replaced, partitioned by run_id);
+5. publish the run's rows of every curated relation (incremental publish);
 6. check the run's layer counts;
 7. finalize: the run's status and counts, upserted into the run table.
 
@@ -29,7 +29,6 @@ from medalla.operators.sinks import path_exists, replace_partitions, upsert_by_k
 from medalla.plans import publish, quality
 from medalla.plans.catalog import catalog_entries, select_entries
 from medalla.plans.ingest import land_files
-from medalla.plans.staging import build_staging
 from medalla.sources.tables import TableSet
 
 def pick_run(tables: TableSet) -> str | None:
@@ -76,20 +75,12 @@ def sync_instance_run(tables: TableSet, out_dir: str, run_id: str | None = None)
                     *tables[d.raw_table].columns))
         done("extract_raw", landed_rows)
 
-        staged_rows = 0
-        staged_tables = landed_tables
-        for d in spec.DOMAINS:
-            path = f"{out_dir}/staging/{d.key}"
-            stg = build_staging(landed_tables, d).filter(F.col("run_id") == run_id).withColumn(
-                "processed_at", F.current_timestamp())
-            replace_partitions(stg, path, ["run_id"])
-            if path_exists(spark, path):
-                written = spark.read.parquet(path)
-                staged_tables = staged_tables.with_table(f"stg_{d.key}", written)
-                staged_rows += written.filter(F.col("run_id") == run_id).count()
+        published = f"{out_dir}/published"
+        staged_tables = publish.stage_runs(landed_tables, published, [run_id])
+        staged_rows = sum(staged_tables[f"stg_{d.key}"].count() for d in spec.DOMAINS)
         done("materialize_staging", staged_rows)
 
-        counts = publish.publish_curated_layer(staged_tables, f"{out_dir}/published")
+        counts = publish.publish_runs(landed_tables, published, [run_id], staged=True)
         done("build_curated_views", counts.count())
 
         checks = quality.run_quality_checks(landed_tables.with_table("load_runs", run)).filter(F.col("run_id") == run_id)

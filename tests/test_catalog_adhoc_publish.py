@@ -154,3 +154,38 @@ def test_explicit_triples_and_strict_failure(spark):
     with pytest.raises(catalog.MissingCatalogEntries, match="2023/Financeiro"):
         catalog.select_catalog_entries(table_set(spark, {"file_downloads": downloads, "selections": missing}),
                                        strict=True)
+
+
+def test_incremental_publish_equals_full(spark, sf001, scratch):
+    from medalla import spec
+    from medalla.plans import publish
+
+    t = TableSet(spark, sf001)
+    runs_with_rows = sorted(r.run_id for r in t["enrol_src"].select("run_id").distinct().collect())
+    late = runs_with_rows[-1]
+    # First publish without the late run's raw rows, then add the run incrementally (twice).
+    early = t
+    for d in spec.DOMAINS:
+        early = early.with_table(d.raw_table, t[d.raw_table].filter(F.col("run_id") != late))
+    inc = f"{scratch}/inc"
+    publish.publish_curated_layer(early, inc).collect()
+    publish.publish_runs(t, inc, [late]).collect()
+    publish.publish_runs(t, inc, [late]).collect()
+    full = f"{scratch}/full"
+    publish.publish_curated_layer(t, full).collect()
+    from pyspark.errors import AnalysisException
+
+    def rows(path):
+        try:
+            df = spark.read.parquet(path).drop("processed_at")
+        except AnalysisException:
+            return None
+        return df.select(*sorted(df.columns))
+
+    paths = [f"curated/{n}" for n, _b, _p in publish.RELATIONS] + [f"staging/{d.key}" for d in spec.DOMAINS]
+    for rel in paths:
+        a, b = rows(f"{full}/{rel}"), rows(f"{inc}/{rel}")
+        if a is None or b is None:
+            assert (a is None or a.count() == 0) and (b is None or b.count() == 0), rel
+            continue
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, rel
