@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalla import spec
-from medalla.functions.text import DECIMAL_TYPE, blank_to_null, br_number, safe_year
+from medalla.functions.text import blank_to_null, br_number, safe_year
 from medalla.operators.dedup import keep_latest
 from medalla.operators.joins import sized_broadcast
 from medalla.sources.tables import TableSet
@@ -135,5 +135,3 @@ def staging_counts_by_run(tables: TableSet) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-STAGING_DECIMAL = DECIMAL_TYPE

@@ -64,3 +64,18 @@ def test_apply_endpoint_sync(spark, scratch):
     runs.apply_endpoint_sync(t, f"{scratch}/endpoints")
     got = {r.tipo_microdados: (r.is_active, r.selection_source) for r in spark.read.parquet(f"{scratch}/endpoints").collect()}
     assert got == {"Matrículas": (True, "selection"), "Servidores": (False, "history")}
+
+
+def test_apply_canonical(spark, sf001):
+    from medalla.plans import cleansing
+    from medalla.sources.tables import TableSet
+
+    t = TableSet(spark, sf001)
+    mapping = cleansing.canonicalize_categories(t)
+    rows = t["enrol_src"].select("raw_record_id", "sexo")
+    out = cleansing.apply_canonical(rows, "sexo", mapping, out="sexo_canonico")
+    assert out.count() == rows.count()
+    values = {r.sexo_canonico for r in out.select("sexo_canonico").distinct().collect()}
+    assert values <= {"F", "M", "S", "I", None}
+    unmapped = mapping.filter("column_name = 'sexo' AND canonical_value IS NULL").agg({"rows": "sum"}).first()[0]
+    assert out.filter("sexo IS NOT NULL AND sexo_canonico IS NULL").count() == (unmapped or 0)
