@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalla import spec
-from medalla.functions.text import blank_to_null, br_number, safe_year
+from medalla.functions.text import blank_to_null, br_number, record_hash, safe_year
 from medalla.operators.dedup import keep_latest
 from medalla.operators.joins import sized_broadcast
 from medalla.sources.tables import TableSet
@@ -76,9 +76,9 @@ def _typed(c: spec.StagingColumn) -> F.Column:
 
 
 def content_hash(columns: list[str]) -> F.Column:
-    """A 64-bit hash of the given business columns (null and empty text kept apart)."""
-    return F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in columns],
-                      *[F.col(c).isNull() for c in columns]).cast("string")
+    """SHA-256 of the canonical JSON of the given business columns (nulls kept, so null
+    and empty text differ)."""
+    return record_hash(columns)
 
 
 def build_staging(tables: TableSet, domain: spec.Domain | str, dedup_on_content: bool = False) -> DataFrame:
