@@ -62,7 +62,8 @@ def selected_rows(tables: TableSet, domain: spec.Domain | str) -> DataFrame:
     """Raw rows that pass the selection rule (all columns, repeats kept)."""
     d = _domain(domain)
     raw = tables[d.raw_table]
-    return raw.join(sized_broadcast(eligible_files(tables, raw)), FILE_KEYS, "left_semi")
+    eligible = tables.memo(f"eligible:{d.raw_table}", lambda: sized_broadcast(eligible_files(tables, raw)))
+    return raw.join(eligible, FILE_KEYS, "left_semi")
 
 
 def _typed(c: spec.StagingColumn) -> F.Column:

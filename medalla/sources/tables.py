@@ -21,6 +21,7 @@ class TableSet:
         self.suffix = suffix
         self._frames: dict[str, DataFrame] = {}
         self._overrides: dict[str, DataFrame] = {}
+        self._memo: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}{self.suffix}"
@@ -31,6 +32,13 @@ class TableSet:
         p = self.path(name)
         return "://" in p or os.path.exists(p)
 
+    def memo(self, key: str, build) -> DataFrame:
+        """A derived DataFrame computed once per table set (e.g. a size-checked
+        broadcast side shared by several parts of one job)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
     def is_bound(self, name: str) -> bool:
         """Whether ``name`` was bound to a DataFrame with ``with_table``."""
         return name in self._overrides
