@@ -94,3 +94,54 @@ def test_step_stream_equals_batch_with_late_events(spark):
     batch = runs.current_steps(df)
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
     assert {r.task_id: r.status for r in out.collect()} == {"t0": "success", "t1": "failed"}
+
+
+def test_landing_batch_replay_adds_nothing(spark):
+    work = tempfile.mkdtemp(prefix="medalla-replay-")
+    lines = spark.createDataFrame([(5, 1, "a;b"), (5, 2, "1;2;3"), (5, 3, "4;5")], landing.LINES_SCHEMA)
+    meta = spark.createDataFrame([(5, "r", "2024", "Matrículas")],
+                                 "download_id long, run_id string, ano_base string, tipo_microdados string")
+    for _ in range(2):
+        landing.land_batch(spark, lines, meta, f"{work}/cells", f"{work}/q")
+    # A replay after a crash between the cells write and the landed-files log: the cells
+    # are there (copied into a fresh folder) but the log is not.
+    import shutil
+
+    shutil.copytree(f"{work}/cells", f"{work}/crashed/cells")
+    shutil.copytree(f"{work}/q", f"{work}/crashed/q")
+    landing.land_batch(spark, lines, meta, f"{work}/crashed/cells", f"{work}/crashed/q")
+    for base in (work, f"{work}/crashed"):
+        cells = spark.read.parquet(f"{base}/cells")
+        assert cells.count() == 4 and cells.select("source_row_number", "column_position").distinct().count() == 4
+        assert spark.read.parquet(f"{base}/q").count() == 1
+
+
+def test_step_stream_restart_with_new_files(spark):
+    import datetime as dt
+    import glob
+    import shutil
+
+    from medalla.plans import runs
+
+    work = tempfile.mkdtemp(prefix="medalla-restart-")
+    t0 = dt.datetime(2026, 1, 1)
+    ev = [(i, "r", "i", "t", None, s, t0 + dt.timedelta(seconds=i), None, None, i, None)
+          for i, s in enumerate(["queued", "running", "success"])]
+    df = spark.createDataFrame(ev, steps.EVENTS_SCHEMA)
+    src = f"{work}/src"
+    os.makedirs(src)
+
+    def deliver(lo, hi, name):
+        out = f"{work}/tmp-{name}"
+        df.filter((F.col("event_id") >= lo) & (F.col("event_id") < hi)).coalesce(1).write.parquet(out)
+        for f in glob.glob(f"{out}/*.parquet"):
+            shutil.copy(f, f"{src}/{name}.parquet")
+
+    deliver(2, 3, "late-first")
+    first = steps.run_step_status(spark, src, f"{work}/table", f"{work}/ck")
+    assert [r.status for r in first.collect()] == ["success"]
+    deliver(0, 2, "early-later")
+    second = steps.run_step_status(spark, src, f"{work}/table", f"{work}/ck")
+    batch = runs.current_steps(df)
+    assert second.exceptAll(batch).count() == 0 and batch.exceptAll(second).count() == 0
+    assert [r.status for r in second.collect()] == ["success"]
