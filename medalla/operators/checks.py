@@ -24,12 +24,12 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], check_name: str) -> DataF
 def orphan_count(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
                  check_name: str) -> DataFrame:
     """One row: how many child rows point to a key absent from the parent (null keys
-    count as orphans)."""
+    count as orphans). Child keys are counted per key first (combined map-side), so the
+    anti join sees one row per distinct key however many rows share it."""
     parents = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    orphans = child.select(F.col(child_key).alias("_ck")).join(
-        parents, F.col("_ck") == F.col("_pk"), "left_anti"
-    )
-    return orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
+    per_key = child.groupBy(F.col(child_key).alias("_ck")).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_key.join(parents, F.col("_ck") == F.col("_pk"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans")).select(
         F.lit(check_name).alias("check_name"), "orphans"
     )
 
