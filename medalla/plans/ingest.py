@@ -168,9 +168,10 @@ def land_files(tables: TableSet, lines: DataFrame, downloads: DataFrame, out_dir
         path = f"{out_dir}/raw/{d.raw_table}"
         insert_ignore(spark, rows, path, RAW_KEY, [F.col("raw_record_id")], ["run_id"])
         if path_exists(spark, path):
-            counts.append(spark.read.parquet(path).join(run_ids, "run_id", "left_semi").join(
-                downloads.select("download_id"), "download_id", "left_semi").groupBy("download_id").agg(
-                F.count(F.lit(1)).alias("landed_rows")))
+            per_file = spark.read.parquet(path).groupBy("run_id", "download_id").agg(
+                F.count(F.lit(1)).alias("landed_rows"))
+            counts.append(per_file.join(run_ids, "run_id", "left_semi").join(
+                downloads.select("download_id"), "download_id", "left_semi").select("download_id", "landed_rows"))
     known = spark.createDataFrame([(k,) for k in spec.DOMAIN_REGISTRY], "tipo_microdados string")
     unknown = downloads.join(F.broadcast(known), "tipo_microdados", "left_anti")
     lineage = downloads.select("download_id", "run_id").dropDuplicates(["download_id"])
