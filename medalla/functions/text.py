@@ -164,9 +164,10 @@ def parse_iso_utc(c: Column | str) -> Column:
 
 
 def json_merge(left: Column | str, right: Column | str) -> Column:
-    """Shallow merge of two flat JSON objects given as text; keys of ``right`` win.
-    Values are kept as text, so use it for flat objects only."""
-    m = "map<string,string>"
+    """Shallow merge of two JSON objects given as text; top-level keys of ``right`` win.
+    Values are parsed as VARIANT, so nested objects and value types survive the merge.
+    A null or unparsable side counts as an empty object."""
+    m = "map<string,variant>"
     a = F.coalesce(F.from_json(_col(left), m), F.create_map().cast(m))
     b = F.coalesce(F.from_json(_col(right), m), F.create_map().cast(m))
     kept = F.map_filter(a, lambda k, _v: ~F.array_contains(F.map_keys(b), k))

@@ -25,6 +25,8 @@ def test_small_text_helpers(spark):
     assert rows[0].y == ["2019", "2024"] and rows[0].c == ["IFPR", "IFSC"]
     assert rows[0].p == rows[1].p == dt.datetime(2026, 3, 15, 12, 0, 0)
     assert json.loads(rows[0].m) == {"a": "1", "b": "3", "c": "4"} and json.loads(rows[1].m) == {"b": "3", "c": "4"}
+    nested = df.select(text.json_merge(F.lit('{"raw": {"n": 1}, "k": 2}'), F.lit('{"k": {"x": true}}')).alias("m"))
+    assert json.loads(nested.first().m) == {"raw": {"n": 1}, "k": {"x": True}}
 
 
 def test_partial_upsert_and_update_where(spark, scratch):
@@ -42,15 +44,18 @@ def test_apply_run_outcome_marks_downloads(spark, scratch):
     t0 = dt.datetime(2026, 1, 1)
     ev = spark.createDataFrame([(1, "a", "i", "x", None, "failed", t0, None, None, None, "boom"),
                                 (2, "b", "i", "x", None, "success", t0, None, None, None, None)], EVENTS_SCHEMA)
-    load_runs = spark.createDataFrame([("a", "running", None), ("b", "running", None)],
-                                      "run_id string, status string, finished_at timestamp")
+    load_runs = spark.createDataFrame([("a", "running", None, '{"raw": {"records": 3}}'), ("b", "running", None, None)],
+                                      "run_id string, status string, finished_at timestamp, run_summary_json string")
     downloads = spark.createDataFrame([(1, "a", "running", None), (2, "a", "success", t0), (3, "b", "running", None)],
                                       "download_id long, run_id string, status string, finished_at timestamp")
     load_runs.write.partitionBy("run_id").parquet(f"{scratch}/runs")
     downloads.write.partitionBy("run_id").parquet(f"{scratch}/downloads")
     t = table_set(spark, {"step_events": ev, "load_runs": load_runs, "file_downloads": downloads})
     runs.apply_run_outcome(t, f"{scratch}/runs", f"{scratch}/downloads")
-    assert {r.run_id: r.status for r in spark.read.parquet(f"{scratch}/runs").collect()} == {"a": "failed", "b": "success"}
+    stored = {r.run_id: r for r in spark.read.parquet(f"{scratch}/runs").collect()}
+    assert {k: r.status for k, r in stored.items()} == {"a": "failed", "b": "success"}
+    assert json.loads(stored["a"].run_summary_json) == {
+        "raw": {"records": 3}, "finalize": {"status": "failed", "downloads_marked_failed": 1}}
     got = {r.download_id: r.status for r in spark.read.parquet(f"{scratch}/downloads").collect()}
     assert got == {1: "failed", 2: "success", 3: "running"}
 
