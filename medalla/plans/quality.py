@@ -380,3 +380,46 @@ def ingestion_raw_report(tables: TableSet) -> DataFrame:
     return j.select("run_id", "instance_key", "status",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("loaded_rows", "distinct_payloads", "downloads", "successful_downloads")])
+
+
+def run_summary_updates(tables: TableSet) -> DataFrame:
+    """(run_id, summary): per run, a JSON object with the layer counts under ``checks``
+    and the validation outcome under ``quality`` (status and the failing checks with
+    their counts)."""
+    layer = run_quality_checks(tables)
+    checks = run_checks(tables)
+    names = list(RUN_CHECK_NAMES)
+    counts = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(n) for n in names]))
+    failing = F.map_filter(counts, lambda _k, v: v > 0)
+    val = checks.select("run_id", failing.alias("failures"))
+    j = layer.join(val, "run_id", "left")
+    layer_cols = [c for c in layer.columns if c != "run_id"]
+    doc = F.struct(
+        F.struct(*[F.col(c) for c in layer_cols]).alias("checks"),
+        F.struct(
+            F.when(F.size(F.coalesce("failures", F.create_map())) > 0, "failed").otherwise("passed").alias("status"),
+            F.col("failures"),
+        ).alias("quality"),
+    )
+    return j.select("run_id", F.to_json(doc).alias("summary"))
+
+
+def store_run_summary(tables: TableSet, runs_path: str, partition_by: list[str]) -> None:
+    """Merge each run's checks and validation outcome into ``run_summary_json`` of the
+    run table at ``runs_path`` (top-level keys replaced, others kept)."""
+    from medalla.functions.text import json_merge
+    from medalla.operators.sinks import upsert_by_key
+
+    spark = tables.spark
+    stored = spark.read.parquet(runs_path)
+    updated = stored.join(run_summary_updates(tables), "run_id").withColumn(
+        "run_summary_json", json_merge(F.col("run_summary_json"), F.col("summary"))).drop("summary")
+    upsert_by_key(spark, updated.select(*stored.columns), runs_path, ["run_id"], partition_by)
+
+
+def store_staging_summary(tables: TableSet, path: str) -> None:
+    """Upsert each run's staging summary row (keyed and partitioned by run_id)."""
+    from medalla.operators.sinks import upsert_by_key
+
+    upsert_by_key(tables.spark, staging_run_summary(tables).withColumn("updated_at", F.current_timestamp()),
+                  path, ["run_id"], ["run_id"])

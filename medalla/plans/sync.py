@@ -8,10 +8,11 @@ Steps, each a Spark job writing under ``out_dir``:
 3. land the run's fetched files: parse their lines, route each file to its domain's raw
    table (unknown domains to quarantine), insert-ignore rows on (run, file, row number),
    quarantine extra cells, log headers;
-4. stage the landed rows of the run (its rows replaced, partitioned by run_id);
+4. stage the landed rows of the run (its rows replaced, partitioned by run_id) and
+   upsert its staging summary row;
 5. publish the run's rows of every curated relation (incremental publish);
-6. check the run's layer counts;
-7. finalize: the run's status and counts, upserted into the run table.
+6. check the run's layer counts and validation, merged into the run's JSON summary;
+7. finalize: the run's status and finish time, upserted into the run table.
 
 The step report (one row per step with status and row count) is returned. A failing
 step marks the run failed and stops the sync; the report still comes back.
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalla import spec
+from medalla.functions.text import json_merge
 from medalla.operators.sinks import path_exists, replace_partitions, upsert_by_key
 from medalla.plans import publish, quality
 from medalla.plans.catalog import catalog_entries, select_entries
@@ -80,17 +82,27 @@ def sync_instance_run(tables: TableSet, out_dir: str, run_id: str | None = None)
         staged_rows = sum(staged_tables[f"stg_{d.key}"].count() for d in spec.DOMAINS)
         done("materialize_staging", staged_rows)
 
+        quality.store_staging_summary(staged_tables.with_table("load_runs", run), f"{out_dir}/staging_summary")
+
         counts = publish.publish_runs(landed_tables, published, [run_id], staged=True)
         done("build_curated_views", counts.count())
 
-        checks = quality.run_quality_checks(landed_tables.with_table("load_runs", run)).filter(F.col("run_id") == run_id)
+        run_tables = landed_tables.with_table("load_runs", run)
+        checks = quality.run_quality_checks(run_tables).filter(F.col("run_id") == run_id)
         replace_partitions(checks, f"{out_dir}/run_checks", ["run_id"])
+        quality.store_run_summary(run_tables, runs_path, ["instance_key"])
         done("run_quality_checks", spark.read.parquet(f"{out_dir}/run_checks").filter(F.col("run_id") == run_id).count())
         final_status = "success"
     except Exception as exc:
         report.append(("failed_step", "failed", 0, f"{type(exc).__name__}: {str(exc)[:500]}"))
         final_status = "failed"
-    finished = run.withColumns({"status": F.lit(final_status), "finished_at": F.current_timestamp()})
+    stored = spark.read.parquet(runs_path).filter(F.col("run_id") == run_id) if path_exists(spark, runs_path) else run
+    outcome = F.to_json(F.struct(F.struct(F.lit(final_status).alias("status")).alias("finalize")))
+    finished = stored.withColumns({
+        "status": F.lit(final_status),
+        "finished_at": F.current_timestamp(),
+        "run_summary_json": json_merge(F.col("run_summary_json"), outcome),
+    })
     upsert_by_key(spark, finished, runs_path, ["run_id"], ["instance_key"])
     done("finalize_run", 1)
     rows = [(run_id, i + 1, step, status, n, err) for i, (step, status, n, err) in enumerate(report)]

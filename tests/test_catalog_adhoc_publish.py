@@ -84,7 +84,13 @@ def test_sync_is_rerunnable(spark, sf001, scratch):
     first = {r.step: r.rows for r in sync.sync_instance_run(t, scratch).collect()}
     second = {r.step: r.rows for r in sync.sync_instance_run(t, scratch).collect()}
     assert first == second and "failed_step" not in first
-    assert spark.read.parquet(f"{scratch}/runs").filter(F.col("status") == "success").count() == 1
+    stored = spark.read.parquet(f"{scratch}/runs").collect()
+    assert len(stored) == 1 and stored[0].status == "success"
+    summary = json.loads(stored[0].run_summary_json)
+    assert summary["finalize"] == {"status": "success"}
+    assert summary["quality"]["status"] in ("passed", "failed") and summary["checks"]["raw_total"] == first["extract_raw"]
+    staged = spark.read.parquet(f"{scratch}/staging_summary").collect()
+    assert len(staged) == 1 and staged[0].deduplicated_record_count == first["materialize_staging"]
 
 
 def test_reports_over_published_layer_equal_recomputed(spark, sf0001, scratch):
