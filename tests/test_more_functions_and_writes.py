@@ -84,3 +84,16 @@ def test_apply_canonical(spark, sf001):
     assert values <= {"F", "M", "S", "I", None}
     unmapped = mapping.filter("column_name = 'sexo' AND canonical_value IS NULL").agg({"rows": "sum"}).first()[0]
     assert out.filter("sexo IS NOT NULL AND sexo_canonico IS NULL").count() == (unmapped or 0)
+
+
+def test_store_current_steps_upserts(spark, scratch):
+    t0 = dt.datetime(2026, 1, 1)
+    first = spark.createDataFrame([(1, "a", "i", "x", None, "running", t0, t0, None, None, None)], EVENTS_SCHEMA)
+    later = spark.createDataFrame([(2, "a", "i", "x", None, "success", t0 + dt.timedelta(seconds=5), None,
+                                    t0 + dt.timedelta(seconds=5), 10, None)], EVENTS_SCHEMA)
+    path = f"{scratch}/steps"
+    runs.store_current_steps(table_set(spark, {"step_events": first}), path)
+    runs.store_current_steps(table_set(spark, {"step_events": first.unionByName(later)}), path)
+    runs.store_current_steps(table_set(spark, {"step_events": first.unionByName(later)}), path)
+    rows = spark.read.parquet(path).collect()
+    assert [(r.status, r.records_affected, r.started_at) for r in rows] == [("success", 10, t0)]
