@@ -14,7 +14,7 @@ from medalla.functions.text import FOUR_DIGITS, year_in_text
 from medalla.operators.checks import count_checks, duplicate_keys, failures, orphan_count
 from medalla.operators.joins import sized_broadcast
 from medalla.plans import curated
-from medalla.plans.staging import selected_rows, staging
+from medalla.plans.staging import selected_rows, staged_counts
 from medalla.sources.tables import TableSet
 
 
@@ -61,7 +61,7 @@ def raw_counts_by_run(tables: TableSet) -> DataFrame:
 def staged_counts_by_run(tables: TableSet) -> DataFrame:
     """(run_id, <domain> ...) wide counts of staged rows per run."""
     parts = [
-        staging(tables, d).groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).withColumn("d", F.lit(d.key))
+        staged_counts(tables, d).withColumnRenamed("staged", "n").withColumn("d", F.lit(d.key))
         for d in spec.DOMAINS
     ]
     u = parts[0]
@@ -76,8 +76,13 @@ def run_quality_checks(tables: TableSet) -> DataFrame:
     keys = [d.key for d in spec.DOMAINS]
     raw = raw_counts_by_run(tables).select("run_id", *[F.col(k).alias(f"raw_{k}") for k in keys])
     stg = staged_counts_by_run(tables).select("run_id", *[F.col(k).alias(f"staging_{k}") for k in keys])
-    cur = curated.enrolment_dashboard_table(tables).groupBy("run_id").agg(
-        F.sum("matriculas").alias("curated_enrolment"))
+    if tables.is_bound("enrolment_dashboard_table"):
+        cur = curated.enrolment_dashboard_table(tables).groupBy("run_id").agg(
+            F.sum("matriculas").alias("curated_enrolment"))
+    else:
+        # Built from the same staging rows, the fast table's enrolments per run are the
+        # staged enrolment rows of the run.
+        cur = stg.select("run_id", F.col("staging_enrolment").alias("curated_enrolment"))
     q = tables["quarantine"].groupBy("run_id").agg(F.count(F.lit(1)).alias("quarantine_rows"))
     runs = tables["load_runs"].select("run_id")
     j = runs.join(raw, "run_id", "left").join(stg, "run_id", "left").join(cur, "run_id", "left").join(q, "run_id", "left")
@@ -266,10 +271,9 @@ def staging_loss_breakdown(tables: TableSet) -> DataFrame:
         raw = tables[d.raw_table]
         landed = raw.groupBy("run_id", "tipo_microdados").agg(
             F.count(F.lit(1)).alias("raw_rows"), F.count_distinct("raw_record_id").alias("distinct_rows"))
-        ids = selected_rows(tables, d).select("run_id", "tipo_microdados", "raw_record_id").distinct()
-        sel = ids.groupBy("run_id", "tipo_microdados").agg(F.count(F.lit(1)).alias("selected"))
-        stg = staging(tables, d).groupBy("run_id").agg(F.count(F.lit(1)).alias("staged")).withColumn(
-            "tipo_microdados", F.lit(d.tipo))
+        sel = selected_rows(tables, d).groupBy("run_id", "tipo_microdados").agg(
+            F.count_distinct("raw_record_id").alias("selected"))
+        stg = staged_counts(tables, d).withColumn("tipo_microdados", F.lit(d.tipo))
         parts.append(landed.join(sel, ["run_id", "tipo_microdados"], "left").join(stg, ["run_id", "tipo_microdados"], "left"))
     out = parts[0]
     for p in parts[1:]:

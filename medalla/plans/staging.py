@@ -124,15 +124,24 @@ def all_staging(tables: TableSet) -> DataFrame:
     return out
 
 
+def staged_counts(tables: TableSet, domain: spec.Domain | str, by: list[str] | None = None) -> DataFrame:
+    """Staged rows of a domain per ``by`` columns of the raw rows (default run_id),
+    without building the staging rows: the dedup keeps exactly one row per (download,
+    instance, record_hash) among selected rows, so counting those distinct narrow keys
+    gives the same number while shuffling only them. A written staging table bound to
+    the set is counted directly."""
+    d = _domain(domain)
+    by = by or ["run_id"]
+    if tables.is_bound(f"stg_{d.key}"):
+        return staging(tables, d).groupBy(*by).agg(F.count(F.lit(1)).alias("staged"))
+    return selected_rows(tables, d).groupBy(*by).agg(
+        F.count_distinct("download_id", "instance_key", "record_hash").alias("staged"))
+
+
 def staging_counts_by_run(tables: TableSet) -> DataFrame:
     """(run_id, tipo_microdados, staged) over the four domains."""
-    parts = [
-        staging(tables, d).groupBy("run_id").agg(F.count(F.lit(1)).alias("staged"))
-        .withColumn("tipo_microdados", F.lit(d.tipo))
-        for d in spec.DOMAINS
-    ]
+    parts = [staged_counts(tables, d).withColumn("tipo_microdados", F.lit(d.tipo)) for d in spec.DOMAINS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
