@@ -46,3 +46,9 @@ def test_line_parsing_shuffles_lines_once(spark, sf001):
     plan = plan_of(jobs.ingest_source_files(spark, sf001))
     top = plan.split("\n\n")[0]
     assert "SortMergeJoin" not in top
+
+
+def test_staged_counts_need_no_dedup_window(spark, sf001):
+    for name in ("run_quality_checks", "staging_loss_breakdown", "ingestion_admin"):
+        plan = plan_of(getattr(jobs, name)(spark, sf001))
+        assert "Window (" not in plan and "WindowGroupLimit" not in plan, name
