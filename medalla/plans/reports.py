@@ -16,6 +16,7 @@ from medalla.functions.metrics import DECIMAL_TYPE, coalesce_zero, ratio
 from medalla.operators.aggregate import kpis
 from medalla.operators.filters import apply_filters, contains_ci
 from medalla.operators.topk import top_k
+from medalla import spec
 from medalla.plans import curated
 from medalla.sources.tables import TableSet
 
@@ -225,12 +226,12 @@ def kpi_totals_by_domain_year(tables: TableSet, filters: Filters = None) -> Data
 
 
 def routed_enrolment_totals(tables: TableSet, dims: Iterable[str] = ("ano", "instituicao", "uf", "sexo")) -> DataFrame:
-    """Enrolment totals by ``dims`` over all runs, answered from the small fast table when
-    its columns cover ``dims`` and from staging rows otherwise; same rows either way."""
+    """Enrolment totals by ``dims`` over all runs, answered from the published fast table
+    when one is bound and its columns cover ``dims``, and from staging rows otherwise
+    (one aggregation instead of building the fast table first); same rows either way."""
     dims = list(dims)
-    fast = curated.enrolment_dashboard_table(tables)
-    if set(dims) <= set(fast.columns):
-        return fast.groupBy(*dims).agg(*_sums3())
+    if tables.is_bound("enrolment_dashboard_table") and set(dims) <= set(spec.ENROLMENT_FAST_DIMS):
+        return curated.enrolment_dashboard_table(tables).groupBy(*dims).agg(*_sums3())
     from medalla.plans.staging import staging
 
     return staging(tables, "enrolment").groupBy(*dims).agg(

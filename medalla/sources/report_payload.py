@@ -93,9 +93,10 @@ def decode_catalog(payloads: DataFrame, id_col: str = "capture_id", json_col: st
         F.get(F.col("values"), 0).alias("ano_base"), F.get(F.col("values"), 1).alias("tipo_microdados"),
         F.get(F.col("values"), 2).alias("microdados_url"),
     ).filter(
-        F.coalesce(F.col("ano_base"), F.lit("")) != "") .filter(
-        F.coalesce(F.col("tipo_microdados"), F.lit("")) != "").filter(
-        F.coalesce(F.col("microdados_url"), F.lit("")) != "")
+        (F.coalesce(F.col("ano_base"), F.lit("")) != "")
+        & (F.coalesce(F.col("tipo_microdados"), F.lit("")) != "")
+        & (F.coalesce(F.col("microdados_url"), F.lit("")) != "")
+    )
     w = Window.partitionBy("_id", "ano_base", "tipo_microdados", "microdados_url").orderBy("ri", "di", "pi", "mi", "k")
     first = vals.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
     pos = Window.partitionBy("_id").orderBy("ri", "di", "pi", "mi", "k")

@@ -195,3 +195,15 @@ def test_incremental_publish_equals_full(spark, sf001, scratch):
             assert (a is None or a.count() == 0) and (b is None or b.count() == 0), rel
             continue
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, rel
+
+
+def test_routed_totals_same_from_fast_table_and_staging(spark, sf0001, scratch):
+    from medalla.plans import publish, reports
+
+    t = TableSet(spark, sf0001)
+    publish.publish_curated_layer(t, scratch).collect()
+    bound = publish.bind_published(t, scratch)
+    direct, routed = reports.routed_enrolment_totals(t), reports.routed_enrolment_totals(bound)
+    assert direct.exceptAll(routed).count() == 0 and routed.exceptAll(direct).count() == 0
+    wide = reports.routed_enrolment_totals(bound, ["ano", "eixo_tecnologico"])
+    assert wide.agg(F.sum("matriculas")).first()[0] == direct.agg(F.sum("matriculas")).first()[0]
