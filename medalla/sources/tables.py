@@ -3,22 +3,28 @@
 A ``TableSet`` is the unit every job receives: it reads ``<base>/<name>.parquet`` lazily
 and memoizes the DataFrame objects (not the data), so jobs composed in one session share
 one logical scan per table and Catalyst prunes columns and pushes filters for each use.
+Known schemas can be given up front: no footer is read to infer them, and a table
+folder that holds no data files yet reads as an empty table.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class TableSet:
     """Named Parquet tables under one base path (a folder, a bucket prefix, ...)."""
 
-    def __init__(self, spark: SparkSession, base: str, suffix: str = ".parquet"):
+    def __init__(self, spark: SparkSession, base: str, suffix: str = ".parquet",
+                 schemas: Mapping[str, StructType] | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
         self.suffix = suffix
+        self.schemas = dict(schemas or {})
         self._frames: dict[str, DataFrame] = {}
         self._overrides: dict[str, DataFrame] = {}
         self._memo: dict[str, DataFrame] = {}
@@ -48,14 +54,17 @@ class TableSet:
         if name in self._overrides:
             return self._overrides[name]
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.path(name))
+            reader = self.spark.read
+            if name in self.schemas:
+                reader = reader.schema(self.schemas[name])
+            self._frames[name] = reader.parquet(self.path(name))
         return self._frames[name]
 
     __getitem__ = table
 
     def with_table(self, name: str, df: DataFrame) -> "TableSet":
         """A copy of this set where ``name`` resolves to ``df`` (e.g. a written staging table)."""
-        out = TableSet(self.spark, self.base, self.suffix)
+        out = TableSet(self.spark, self.base, self.suffix, self.schemas)
         out._frames = dict(self._frames)
         out._overrides = dict(self._overrides)
         out._overrides[name] = df
