@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from medalla.sources.tables import TableSet
 
 DEFAULT_LIMIT = 500
 MAX_LIMIT = 5000
+# SQL functions that call JVM methods rather than compute on the data.
+JVM_CALLS = ("reflect", "java_method", "try_reflect")
 
 
 def relation(tables: TableSet, name: str) -> DataFrame:
@@ -37,7 +40,7 @@ def bounded_query(tables: TableSet, text: str, n: int = DEFAULT_LIMIT,
 
     The text is placed inside ``SELECT * FROM (...)``, so only a query can parse: a
     command such as INSERT, DROP or SET is a syntax error there and nothing runs. A
-    statement separator is refused outright. ``views`` names tables, curated
+    statement separator and functions that call JVM methods are refused outright. ``views`` names tables, curated
     relations or staging tables to expose as temporary views first.
     """
     if not 1 <= n <= MAX_LIMIT:
@@ -47,6 +50,8 @@ def bounded_query(tables: TableSet, text: str, n: int = DEFAULT_LIMIT,
         raise QueryRejected("empty query")
     if ";" in body:
         raise QueryRejected("only one statement is allowed")
+    if re.search(r"\b(" + "|".join(JVM_CALLS) + r")\s*\(", body, re.IGNORECASE):
+        raise QueryRejected("JVM method calls are not allowed")
     for name in views:
         relation(tables, name).createOrReplaceTempView(name)
     df = tables.spark.sql(f"SELECT * FROM (\n{body}\n) AS adhoc_query")

@@ -44,7 +44,8 @@ def test_bounded_query(spark):
     assert [r.n for r in out] == [0, 1, 2] and all(r.truncated for r in out)
     out = adhoc.bounded_query(t, "SELECT n FROM nums WHERE n < 2", 3, views=["nums"]).collect()
     assert len(out) == 2 and not any(r.truncated for r in out)
-    for bad in ["SELECT 1; DROP TABLE nums", "DROP TABLE nums", "INSERT INTO nums VALUES (1)"]:
+    for bad in ["SELECT 1; DROP TABLE nums", "DROP TABLE nums", "INSERT INTO nums VALUES (1)",
+                "SELECT java_method('java.lang.System', 'getProperty', 'user.home')", "SELECT REFLECT ('a', 'b')"]:
         with pytest.raises(Exception):
             adhoc.bounded_query(t, bad, 3).collect()
     assert spark.table("nums").count() == 10
