@@ -26,8 +26,22 @@ ENROLMENT_BREAKDOWN_DIMS = ("situacao_matricula", "sexo", "tipo_curso", "cor_rac
                             "renda_familiar", "modalidade_ensino", "turno", "regiao", "uf")
 
 
+def _report_source(tables: TableSet, table: str, domain: str, measures: dict) -> DataFrame:
+    """Rows a report aggregates: the published dashboard table when one is bound; else
+    the staging rows with each measure as its per-row contribution (1 for a count).
+    Sums of group sums equal sums over rows, so both give the same report, and the
+    second skips building the dashboard table (one wide aggregation fewer)."""
+    if tables.is_bound(table):
+        return getattr(curated, table)(tables)
+    from medalla.plans.staging import staging
+
+    rows = staging(tables, domain)
+    return rows.select(*rows.columns, *[e.alias(name) for name, e in measures.items() if name not in rows.columns])
+
+
 def _enrol(tables: TableSet, filters: Filters) -> DataFrame:
-    return apply_filters(curated.enrolment_dashboard_table(tables), filters)
+    measures = {"matriculas": F.lit(1).cast("bigint"), "inscritos": F.col("total_inscritos")}
+    return apply_filters(_report_source(tables, "enrolment_dashboard_table", "enrolment", measures), filters)
 
 
 def _sums3() -> list[Column]:
@@ -114,7 +128,8 @@ COMPLETERS, DROPOUTS, IN_PROGRESS = "Concluintes", "Evadidos", "Em curso"
 
 
 def _eff(tables: TableSet, filters: Filters) -> DataFrame:
-    return apply_filters(curated.efficiency_dashboard_table(tables), filters)
+    src = _report_source(tables, "efficiency_dashboard_table", "efficiency", {"registros": F.lit(1).cast("bigint")})
+    return apply_filters(src, filters)
 
 
 def efficiency_kpis(tables: TableSet, filters: Filters = None) -> DataFrame:
@@ -150,7 +165,9 @@ def efficiency_institution_category_top(tables: TableSet, filters: Filters = Non
 
 
 def _staff(tables: TableSet, filters: Filters) -> DataFrame:
-    return apply_filters(curated.staff_dashboard_table(tables), filters)
+    src = _report_source(tables, "staff_dashboard_table", "staff",
+                         {"servidores": F.lit(1).cast("bigint"), "total_registros": F.col("numero_registros")})
+    return apply_filters(src, filters)
 
 
 def staff_kpis(tables: TableSet, filters: Filters = None) -> DataFrame:
@@ -175,7 +192,8 @@ def staff_breakdown(tables: TableSet, dim: str = "titulacao", filters: Filters =
 
 
 def _fin(tables: TableSet, filters: Filters) -> DataFrame:
-    return apply_filters(curated.finance_dashboard_table(tables), filters)
+    src = _report_source(tables, "finance_dashboard_table", "finance", {"registros": F.lit(1).cast("bigint")})
+    return apply_filters(src, filters)
 
 
 def finance_kpis(tables: TableSet, filters: Filters = None) -> DataFrame:
