@@ -22,6 +22,17 @@ def _bound_or(tables: TableSet, name: str, build) -> DataFrame:
     return tables[name] if tables.is_bound(name) else build()
 
 
+def rows_or_table(tables: TableSet, table: str, domain: str, measures: dict) -> DataFrame:
+    """Rows to aggregate further: the relation ``table`` when a written one is bound;
+    else the staging rows of ``domain`` with each measure as its per-row contribution
+    (1 for a count). Sums of group sums equal sums over rows, so any coarser grouping
+    gives the same result either way, and the second skips one wide aggregation."""
+    if tables.is_bound(table):
+        return tables[table]
+    rows = staging(tables, domain)
+    return rows.select(*rows.columns, *[e.alias(n) for n, e in measures.items() if n not in rows.columns])
+
+
 def enrolment_profile(tables: TableSet) -> DataFrame:
     """Enrolments and offered/applicant sums by run, institution, geography and profile."""
     return _bound_or(tables, "enrolment_profile", lambda: rollup_by(
@@ -106,10 +117,15 @@ def _kpi_summary_long(tables: TableSet) -> DataFrame:
             "valor",
         )
 
-    enrol = part(enrolment_dashboard_table(tables), LONG_KEYS, "matriculas", "matriculas", "matriculas")
-    eff = part(efficiency_status(tables), LONG_KEYS, "registros", "eficiencia", "registros")
-    staff = part(staff_headcount(tables), LONG_KEYS[:5], "total_registros", "servidores", "total_registros")
-    fin = part(finance_execution(tables).withColumnRenamed("nome_uo", "instituicao"), LONG_KEYS[:4],
+    one = F.lit(1).cast("bigint")
+    enrol_rows = rows_or_table(tables, "enrolment_dashboard_table", "enrolment", {"matriculas": one})
+    eff_rows = rows_or_table(tables, "efficiency_status", "efficiency", {"registros": one})
+    staff_rows = rows_or_table(tables, "staff_headcount", "staff", {"total_registros": F.col("numero_registros")})
+    fin_rows = rows_or_table(tables, "finance_execution", "finance", {})
+    enrol = part(enrol_rows, LONG_KEYS, "matriculas", "matriculas", "matriculas")
+    eff = part(eff_rows, LONG_KEYS, "registros", "eficiencia", "registros")
+    staff = part(staff_rows, LONG_KEYS[:5], "total_registros", "servidores", "total_registros")
+    fin = part(fin_rows.withColumnRenamed("nome_uo", "instituicao"), LONG_KEYS[:4],
                "liquidacoes_totais", "financeiro", "liquidacoes_totais")
     return enrol.unionByName(eff).unionByName(staff).unionByName(fin)
 

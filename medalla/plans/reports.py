@@ -27,16 +27,9 @@ ENROLMENT_BREAKDOWN_DIMS = ("situacao_matricula", "sexo", "tipo_curso", "cor_rac
 
 
 def _report_source(tables: TableSet, table: str, domain: str, measures: dict) -> DataFrame:
-    """Rows a report aggregates: the published dashboard table when one is bound; else
-    the staging rows with each measure as its per-row contribution (1 for a count).
-    Sums of group sums equal sums over rows, so both give the same report, and the
-    second skips building the dashboard table (one wide aggregation fewer)."""
-    if tables.is_bound(table):
-        return getattr(curated, table)(tables)
-    from medalla.plans.staging import staging
-
-    rows = staging(tables, domain)
-    return rows.select(*rows.columns, *[e.alias(name) for name, e in measures.items() if name not in rows.columns])
+    """Rows a report aggregates: the published dashboard table when one is bound, else
+    staging rows (see ``curated.rows_or_table``)."""
+    return curated.rows_or_table(tables, table, domain, measures)
 
 
 def _enrol(tables: TableSet, filters: Filters) -> DataFrame:
