@@ -73,10 +73,14 @@ def enrolment_dashboard_table(tables: TableSet) -> DataFrame:
 
 
 def efficiency_dashboard_table(tables: TableSet) -> DataFrame:
-    """efficiency_status re-aggregated over the same 14 dimensions (equal row for row)."""
+    """efficiency_status re-aggregated over the same 14 dimensions (equal row for row).
+    Built from the written efficiency_status when one is bound, else in one aggregation
+    of staging rows."""
+    one = F.lit(1).cast("bigint")
     return _bound_or(
         tables, "efficiency_dashboard_table",
-        lambda: reaggregate(efficiency_status(tables), spec.EFFICIENCY_DIMS, {"registros": "registros"}),
+        lambda: reaggregate(rows_or_table(tables, "efficiency_status", "efficiency", {"registros": one}),
+                            spec.EFFICIENCY_DIMS, {"registros": "registros"}, {"registros": "bigint"}),
     )
 
 
@@ -84,20 +88,25 @@ STAFF_DASH_DIMS = tuple(d for d in spec.STAFF_DIMS if d != "rsc")
 
 
 def staff_dashboard_table(tables: TableSet) -> DataFrame:
-    """staff_headcount re-aggregated without the rsc dimension."""
+    """staff_headcount re-aggregated without the rsc dimension (from the written
+    staff_headcount when bound, else in one aggregation of staging rows)."""
+    measures = {"servidores": F.lit(1).cast("bigint"), "total_registros": F.col("numero_registros")}
     return _bound_or(
         tables, "staff_dashboard_table",
-        lambda: reaggregate(staff_headcount(tables), STAFF_DASH_DIMS,
-                            {"servidores": "servidores", "total_registros": "total_registros"}),
+        lambda: reaggregate(rows_or_table(tables, "staff_headcount", "staff", measures), STAFF_DASH_DIMS,
+                            {"servidores": "servidores", "total_registros": "total_registros"},
+                            {"servidores": "bigint", "total_registros": DECIMAL_TYPE}),
     )
 
 
 def finance_dashboard_table(tables: TableSet) -> DataFrame:
-    """finance_execution at its own grain, as a materialized table."""
+    """finance_execution at its own grain, as a materialized table (from the written
+    finance_execution when bound, else in one aggregation of staging rows)."""
     return _bound_or(
         tables, "finance_dashboard_table",
-        lambda: reaggregate(finance_execution(tables), spec.FINANCE_DIMS,
-                            {"registros": "registros", "liquidacoes_totais": "liquidacoes_totais"}),
+        lambda: reaggregate(rows_or_table(tables, "finance_execution", "finance", {"registros": F.lit(1).cast("bigint")}),
+                            spec.FINANCE_DIMS, {"registros": "registros", "liquidacoes_totais": "liquidacoes_totais"},
+                            {"registros": "bigint", "liquidacoes_totais": DECIMAL_TYPE}),
     )
 
 
