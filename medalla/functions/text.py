@@ -25,8 +25,9 @@ YEAR_PATTERN = r"^[0-9]{1,4}\z"
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 FOUR_DIGITS = r"^[0-9]{4}\z"
 
-# Characters Python's str.strip() removes, as a Java regex class.
-_WS_CLASS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# Characters Python's str.strip() removes: every code point of the Basic Multilingual
+# Plane that str.isspace() accepts.
+WHITESPACE = "".join(chr(c) for c in range(0x10000) if chr(c).isspace())
 
 
 def _col(c: Column | str) -> Column:
@@ -39,8 +40,9 @@ def blank_to_null(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace (tabs, newlines, Unicode spaces too)."""
-    return F.regexp_replace(_col(c), rf"^{_WS_CLASS}+|{_WS_CLASS}+\z", "")
+    """Remove leading and trailing whitespace (tabs, newlines, Unicode spaces too) with
+    a plain character-set trim, no regular expression."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def safe_year(c: Column | str) -> Column:
