@@ -48,10 +48,14 @@ def unquote(cell: Column) -> Column:
 
 
 def split_cells(line: Column, delimiter: Column) -> Column:
-    """The line's cells (array<string>), unquoted and untrimmed."""
+    """The line's cells (array<string>), unquoted and untrimmed. Lines without a quote
+    character (the common case) are split on the literal delimiter, keeping trailing
+    empty cells; only lines with quotes go through the quote-aware expression."""
     semi = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(CELL_AFTER_SEMICOLON), 1)
     comma = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_AFTER_COMMA), 1)
-    return F.transform(F.when(delimiter == ";", semi).otherwise(comma), unquote)
+    quoted = F.transform(F.when(delimiter == ";", semi).otherwise(comma), unquote)
+    plain = F.when(delimiter == ";", F.split(line, ";", -1)).otherwise(F.split(line, ",", -1))
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
 def header_cells(lines: DataFrame) -> DataFrame:

@@ -87,3 +87,29 @@ def test_current_steps_match_fold_in_any_order(spark, raw, rnd):
     got = {(r.run_id, r.task_id, r.map_index, r.status, r.started_at, r.records_affected, r.error_message,
             r.last_event_at) for r in runs.current_steps(df).collect()}
     assert got == py_fold(events)
+
+
+CELL = st.text(alphabet='ab ;,"x', max_size=5)
+
+
+def _csv_line(cells, delim):
+    out = []
+    for c in cells:
+        if '"' in c or delim in c:
+            out.append('"' + c.replace('"', '""') + '"')
+        else:
+            out.append(c)
+    return delim.join(out)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(CELL, min_size=1, max_size=6), min_size=1, max_size=20), st.sampled_from([";", ","]))
+def test_split_cells_round_trip(spark, rows, delim):
+    from pyspark.sql import functions as F
+
+    from medalla.sources.csv_lines import split_cells
+
+    lines = [(i, _csv_line(cells, delim)) for i, cells in enumerate(rows)]
+    df = spark.createDataFrame(lines, "i int, line string")
+    got = {r.i: r.cells for r in df.select("i", split_cells(F.col("line"), F.lit(delim)).alias("cells")).collect()}
+    assert got == {i: cells for i, cells in enumerate(rows)}
