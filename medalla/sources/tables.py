@@ -9,7 +9,6 @@ folder that holds no data files yet reads as an empty table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +31,6 @@ class TableSet:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}{self.suffix}"
 
-    def has(self, name: str) -> bool:
-        if name in self._overrides:
-            return True
-        p = self.path(name)
-        return "://" in p or os.path.exists(p)
-
     def memo(self, key: str, build) -> DataFrame:
         """A derived DataFrame computed once per table set (e.g. a size-checked
         broadcast side shared by several parts of one job)."""
