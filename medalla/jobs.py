@@ -419,7 +419,7 @@ def sync_instance_run(spark: SparkSession, base_dir: str, out_dir: str | None =
     return sync.sync_instance_run(_t(spark, base_dir), out_dir or scratch_path(spark, "sync"))
 
 
-# Added relations and checks ----------------------------------------------------------
+# Run-less relations, run reports and catalogue checks ---------------------------------
 
 def enrolment_offer_all_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrolment offer over all runs together."""
