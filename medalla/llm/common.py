@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,26 @@ from pyspark.sql.window import Window
 _PLACE_BITS = 33
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows of `df`, written once to the cluster's shared checkpoint folder and read from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that driver and executors share: the session's `spark.checkpoint.dir`.
 
-    Later stages then neither recompute `df` nor depend on the executors that made it. The folder is the
-    session's `spark.checkpoint.dir`; only a local session without that setting gets a temporary one.
+    Only a local session without that setting gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = context.getConf().get("spark.checkpoint.dir")
         if not folder and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoint-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of `df`, written once to the shared checkpoint folder and read from there.
+
+    Later stages then neither recompute `df` nor depend on the executors that made it.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
@@ -35,6 +44,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once per row, even where `body` uses it for each element of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def number_rows(rows: DataFrame, order_by: list[str], name: str) -> DataFrame:
     """Adds `name`: 0, 1, 2, … over all rows in ascending order of `order_by` (nulls first).
 

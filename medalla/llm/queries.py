@@ -8,14 +8,15 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalla.llm import near_dedup, packing, sharding
+from medalla.llm import decontamination, near_dedup, packing, quality, sharding
 from medalla.llm.common import read_table, text_or_empty
 
 SHARDS, SHUFFLE_SEED = 24, 20250101
 NEAR_WORDS, NEAR_DISTANCE = 4, 4
+QUALITY_LEAST = 0.7
 SEQUENCE_TOKENS, END_TOKEN = 4096, 1
 
 
@@ -44,3 +45,26 @@ def pack_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None
 def tokenizer_text(tokenizer_dir: str | None = None) -> str:
     """The word tokenizer's file in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names."""
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the similarity."""
+    return decontamination.benchmark_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def in_part(column: str, parts: int, part: int) -> Column:
+    """Whether an id falls into one part of its CRC-32, so that held-out rows are the same everywhere."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def quality_model(spark: SparkSession, base_dir: str) -> quality.NeighbourVotes:
+    """The quality classifier, fitted on labelled documents that are not held out."""
+    labels = read_table(spark, base_dir, "labels").where(~in_part("doc_id", 4, 2)).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(read_table(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality score, and 1 or 0 for those to keep or not."""
+    scored = quality.with_quality(read_table(spark, base_dir, "documents").select("doc_id", "text"), quality_model(spark, base_dir))
+    predicted = (F.col("quality_score") >= QUALITY_LEAST).cast("int")
+    return scored.select("doc_id", in_part("doc_id", 4, 2).alias("held_out"), F.col("quality_score").alias("score"), predicted.alias("predicted"))
