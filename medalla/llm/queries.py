@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalla.llm import decontamination, near_dedup, packing, quality, sharding
+from medalla.llm import decontamination, fingerprints, license_scan, near_dedup, packing, quality, sharding, token_counts
 from medalla.llm.common import read_table, text_or_empty
 
 SHARDS, SHUFFLE_SEED = 24, 20250101
@@ -68,3 +68,18 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = quality.with_quality(read_table(spark, base_dir, "documents").select("doc_id", "text"), quality_model(spark, base_dir))
     predicted = (F.col("quality_score") >= QUALITY_LEAST).cast("int")
     return scored.select("doc_id", in_part("doc_id", 4, 2).alias("held_out"), F.col("quality_score").alias("score"), predicted.alias("predicted"))
+
+
+def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint, an edited copy's, and how alike these and the next document's are."""
+    return fingerprints.with_edits(read_table(spark, base_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return license_scan.scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def count_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Words and greedy longest-match tokens of every document."""
+    return token_counts.count_tokens(read_table(spark, base_dir, "documents"), tokenizer_text(tokenizer_dir))
