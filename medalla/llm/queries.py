@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalla.llm import decontamination, fingerprints, license_scan, near_dedup, packing, quality, sharding, token_counts
+from medalla.llm import decontamination, fingerprints, license_scan, lm_scoring, near_dedup, packing, quality, sharding, token_counts
 from medalla.llm.common import read_table, text_or_empty
 
 SHARDS, SHUFFLE_SEED = 24, 20250101
@@ -83,3 +83,10 @@ def scan_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def count_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Words and greedy longest-match tokens of every document."""
     return token_counts.count_tokens(read_table(spark, base_dir, "documents"), tokenizer_text(tokenizer_dir))
+
+
+def score_texts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's log10 probability, under a model of the documents that are not held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    scored = lm_scoring.score_texts(docs, docs.where(~in_part("doc_id", 7, 2)), tokenizer_text(tokenizer_dir))
+    return scored.withColumn("held_out", in_part("doc_id", 7, 2))
