@@ -190,14 +190,21 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer_json: str) -> Da
     size = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
     discount = min(0.9, max(0.1, size[2] / max(1, size[2] + 2 * size[3])))
     model = UnigramModel(training.count(), size[1], size[0], discount, fit_pieces(words, byte_vocabulary(tokenizer_json, _END)))
-    frequent = words.where(F.col("count") >= _least_frequent(words)).toPandas()
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((model, dict(zip(frequent["word"].map(bytes), frequent["count"].tolist()))))
+    shared_model = context.broadcast(model)
+
+    def frequent_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = shared_model.value
+        for batch in batches:
+            found = list(zip(batch["word"], batch["count"]))
+            yield pd.DataFrame({"word": batch["word"], "base": [model.base(count) for _, count in found], "score": [model.word(word, count) for word, count in found]})
+
+    frequent = words.where(F.col("count") >= _least_frequent(words)).mapInPandas(frequent_part, "word binary, base double, score double").toPandas()
+    shared_scores = context.broadcast(dict(zip(frequent["word"].map(bytes), zip(frequent["base"].tolist(), frequent["score"].tolist()))))
 
     def known_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row for each document with its frequent words' sums, and one for each other word in it."""
-        model, counts = shared.value
-        scores = {word: (model.base(count), model.word(word, count)) for word, count in counts.items()}
+        model, scores = shared_model.value, shared_scores.value
         known = model.documents > 0
         for batch in batches:
             for at in range(0, len(batch), _TEXTS_AT_ONCE):
@@ -213,7 +220,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer_json: str) -> Da
 
     def rare_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Scores of the other words; equal ones come together."""
-        model, _ = shared.value
+        model = shared_model.value
         last, score = None, 0.0
         for batch in batches:
             scores = []

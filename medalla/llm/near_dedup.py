@@ -116,21 +116,22 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _crowds(prints: DataFrame, distance: int) -> DataFrame:
-    """fingerprint and crowd: the crowded fingerprints, with those that one-bit steps to a common value connect.
+    """fingerprint and crowd: for crowded fingerprints, the least one within two one-bit steps.
 
-    Copies with small edits give many fingerprints around one value. Linking each to the least fingerprint around a
-    common value needs 65 rows for each of them, where all their pairs would be too many.
+    Copies with small edits give many fingerprints around one value. They mostly share the least one around it, and only
+    pairs of different crowds are then looked at. That needs 65 rows for each of them, where all pairs would be too many.
     """
+    if distance < 2:
+        return prints.where("false").select("fingerprint", F.col("fingerprint").alias("crowd"))
     ring = _segments(distance)
     place = [F.struct(F.lit(k).alias("start"), _part(F.col("fingerprint"), ring[k]).alias("x"), _part(F.col("fingerprint"), ring[(k + 1) % len(ring)]).alias("y")) for k in range(len(ring))]
     placed = prints.select("fingerprint", F.inline(F.array(*place)))
     full = placed.groupBy("start", "x", "y").count().where(F.col("count") > _CROWDED).drop("count")
     crowded = placed.join(full, ["start", "x", "y"], "left_semi").select("fingerprint").distinct()
     around = F.array(*[F.col("fingerprint").bitwiseXOR(F.lit(bit)) for bit in [0, *(1 << k for k in range(63)), -(1 << 63)]])
-    near = checkpointed(crowded.select("fingerprint", F.explode(around).alias("value")))
-    least = near.groupBy("value").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    links = near.join(least, "value").select(F.col("fingerprint").alias("a"), "b")
-    return components(links).select(F.col("node").alias("fingerprint"), F.col("root").alias("crowd"))
+    near = crowded.select("fingerprint", F.explode(around).alias("value"))
+    least = near.groupBy("value").agg(F.min("fingerprint").alias("crowd"))
+    return checkpointed(near.join(least, "value").groupBy("fingerprint").agg(F.min("crowd").alias("crowd")))
 
 
 def near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:

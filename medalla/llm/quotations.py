@@ -27,7 +27,7 @@ def passages(text: Column) -> Column:
             def passage(start: Column, k: Column) -> Column:
                 end = F.coalesce(F.get(starts, k + 1), F.size(lines))
                 said = F.array_join(F.transform(F.slice(lines, start + 1, end - start), lambda line: line["text"]), "\n")
-                return F.struct(level(start).alias("level"), F.trim(said).alias("text"))
+                return F.struct(level(start).alias("level"), F.regexp_replace(said, r"^\s+|\s+$", "").alias("text"))
 
             return F.transform(starts, passage)
 
