@@ -25,6 +25,8 @@ _BLOCKS, _BLOCK_BITS, _BLOCK_ERRORS = 8, 8, 2
 RADIUS = _BLOCKS * (_BLOCK_ERRORS + 1) - 1
 #: Items and item shingles that are broadcast at once (under 100 MB); larger sets are searched in blocks.
 _ITEMS_AT_ONCE, _SHINGLES_AT_ONCE = 5_000, 500_000
+#: Shingles in a part of a document, at least.
+_PART = 256
 
 
 def _weight(value: Column) -> Column:
@@ -88,12 +90,20 @@ def _index(items: DataFrame) -> DataFrame:
     return items.select("item_id", "item_print", F.size("shingles").alias("size"), F.inline(keys))
 
 
-def _matches(documents: DataFrame, items: DataFrame, least: float) -> DataFrame:
-    """doc_id, item_id and similarity of the windows that resemble one of `items`, whose size is bounded."""
+def _matches(documents: DataFrame, items: DataFrame, longest: int, least: float) -> DataFrame:
+    """doc_id, item_id and similarity of the windows that resemble one of `items`, whose size is bounded.
+
+    Documents are looked through in parts, so that a very long one is never copied for each of its shingles. A part also
+    holds what follows it up to the size of the longest item; a window belongs to the part in which it starts.
+    """
     places = items.select(F.size("shingles").alias("size"), F.posexplode("shingles").alias("at", "shingle")).distinct()
-    found = documents.select("doc_id", "shingles", F.posexplode("shingles").alias("place", "shingle")).join(F.broadcast(places), "shingle")
-    start = F.greatest(F.col("place") - F.col("at"), F.lit(0))
-    windows = found.select("doc_id", "size", F.slice("shingles", start + 1, F.col("size")).alias("window")).distinct()
+    stride = max(longest, _PART)
+    parts = let(F.col("shingles"), lambda all_: F.transform(F.sequence(F.lit(0), F.size(all_) - 1, F.lit(stride)), lambda at: F.slice(all_, at + 1, stride + longest)))
+    cut = documents.where("shingles is not null").select("doc_id", F.posexplode(parts).alias("number", "part"))
+    found = cut.select("doc_id", "number", "part", F.posexplode("part").alias("place", "shingle")).join(F.broadcast(places), "shingle")
+    start = F.col("place") - F.col("at")
+    own = found.where((start < stride) & ((start >= 0) | (F.col("number") == 0)))
+    windows = own.select("doc_id", "size", F.slice("part", F.greatest(start, F.lit(0)) + 1, F.col("size")).alias("window")).distinct()
     printed = windows.withColumn("print", fingerprint(F.col("window")))
     blocks = F.array(*[F.struct(F.lit(k).alias("block"), _block(F.col("print"), k).alias("value")) for k in range(_BLOCKS)])
     sought = printed.select("*", F.inline(blocks))
@@ -115,11 +125,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8
     document or item, with the best similarity of any.
     """
     items = checkpointed(with_shingles(benchmark, "item_id").where("item_id is not null and shingles is not null").distinct().withColumn("item_print", fingerprint(F.col("shingles"))))
-    size = items.agg(F.count("*"), F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()
+    size = items.agg(F.count("*"), F.coalesce(F.sum(F.size("shingles")), F.lit(0)), F.coalesce(F.max(F.size("shingles")), F.lit(1))).first()
     documents, parts = with_shingles(docs, "doc_id"), max(size[0] // _ITEMS_AT_ONCE, size[1] // _SHINGLES_AT_ONCE) + 1
     found = None
     for part in range(parts):
         some = items if parts == 1 else items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(parts)) == part)
-        matches = _matches(documents, some, least)
+        matches = _matches(documents, some, size[2], least)
         found = matches if found is None else found.unionByName(matches)
     return found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))

@@ -58,16 +58,17 @@ def _answered(parts: DataFrame) -> DataFrame:
 def _ancestors(answers: DataFrame) -> DataFrame:
     """Adds to each answer the first message of its conversation and the number of answers down from there.
 
-    Each round doubles how far up a message has looked, so a chain of n answers takes about log2(n) rounds.
+    Each round doubles how far up a message has looked, so a chain of n answers takes about log2(n) rounds. Only messages
+    that moved up go on.
     """
-    reached = checkpointed(answers.select("_thread", "_order", F.col("_parent").alias("_top"), F.lit(1).alias("depth")))
-    while True:
-        above = reached.select("_thread", F.col("_order").alias("_top"), F.col("_top").alias("_higher"), F.col("depth").alias("_more"))
-        further = reached.join(above, ["_thread", "_top"], "left")
+    waiting = checkpointed(answers.select("_thread", "_order", F.col("_parent").alias("_top"), F.lit(1).alias("depth")))
+    done = waiting.where("false")
+    while not waiting.isEmpty():
+        above = waiting.unionByName(done).select("_thread", F.col("_order").alias("_top"), F.col("_top").alias("_higher"), F.col("depth").alias("_more"))
+        further = waiting.join(above, ["_thread", "_top"], "left")
         moved = checkpointed(further.select("_thread", "_order", F.coalesce("_higher", "_top").alias("_top"), (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"), F.col("_more").isNotNull().alias("_moved")))
-        reached = moved.drop("_moved")
-        if moved.where("_moved").isEmpty():
-            return reached
+        waiting, done = moved.where("_moved").drop("_moved"), done.unionByName(moved.where("not _moved").drop("_moved"))
+    return done
 
 
 def link_conversations(messages: DataFrame, within: list[str], order: str) -> DataFrame:
