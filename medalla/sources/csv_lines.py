@@ -26,9 +26,11 @@ from medalla.operators.sequence import DEFAULT_BLOCK, number_in_order
 # Per-file layouts hold a header array each; broadcast them up to this many files.
 LAYOUT_BROADCAST_ROWS = 200_000
 
-# One cell after its delimiter: a quoted cell ("" escapes a quote) or an unquoted run.
-CELL_AFTER_SEMICOLON = r';("(?:[^"]|"")*"|[^;]*)'
-CELL_AFTER_COMMA = r',("(?:[^"]|"")*"|[^,]*)'
+# One cell after its delimiter: a quoted cell ("" escapes a quote) with any text after its
+# closing quote, or an unquoted run. Possessive, so long cells need no backtracking stack.
+CELL_AFTER_SEMICOLON = r';("[^"]*+(?:""[^"]*+)*+"[^;]*|[^;]*)'
+CELL_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
+QUOTED_CELL = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 
 def count_char(text: Column, ch: str) -> Column:
@@ -41,10 +43,11 @@ def detect_delimiter(header: Column) -> Column:
 
 
 def unquote(cell: Column) -> Column:
-    """Strip one pair of surrounding quotes and turn doubled quotes into one."""
-    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(cell)
+    """Strip the quotes of a quoted cell and turn doubled quotes inside into one; text after
+    the closing quote stays."""
+    inner = F.replace(F.regexp_extract(cell, QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.rlike(QUOTED_CELL),
+                  F.concat(inner, F.regexp_extract(cell, QUOTED_CELL, 2))).otherwise(cell)
 
 
 def split_cells(line: Column, delimiter: Column) -> Column:

@@ -66,3 +66,11 @@ def test_number_in_order_matches_brute_force(spark, rows, block):
             else:
                 expected[(g, pos)] = None
     assert got == expected
+
+
+def test_long_quoted_cells_and_text_after_a_closing_quote(spark):
+    long = "x" * 1_000_000
+    lines = [f'"{long}";b', '"ab"c;d', '"a ""q"" z";"";e', '"open;f']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    out = [r.cells for r in df.select("i", csv_lines.split_cells(F.col("line"), F.lit(";")).alias("cells")).orderBy("i").collect()]
+    assert out == [[long, "b"], ["abc", "d"], ['a "q" z', "", "e"], ['"open', "f"]]

@@ -199,3 +199,11 @@ def test_publishing_stream_matches_full_publish(spark, sf001):
             assert (a is None or a.count() == 0) and (b is None or b.count() == 0), rel
             continue
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, rel
+
+
+def test_upsert_keeps_other_rows_of_the_null_partition(spark, scratch):
+    path = f"{scratch}/null-partition"
+    schema = "k int, v string, part string"
+    replace_partitions(spark.createDataFrame([(1, "a", None), (2, "b", None), (3, "c", "x")], schema), path, ["part"])
+    upsert_by_key(spark, spark.createDataFrame([(2, "new", None)], schema), path, ["k"], ["part"])
+    assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "new"), (3, "c")]
