@@ -25,10 +25,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = near_dedup.near_duplicates(docs, queries.NEAR_WORDS, queries.NEAR_DISTANCE)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near duplicates, that with the smallest id."""
+    return near_dedup.without_near_duplicates(docs, queries.NEAR_WORDS, queries.NEAR_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -156,3 +156,19 @@ def near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
     named = linked.join(least, "root").select("fingerprint", "component_id")
     named = prints.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
+    """The rows of `docs` without those that have a near duplicate among the rows kept.
+
+    Of each group, the row with the smallest doc_id stays; a null id comes after all others. Rows are told apart by id
+    and text, so rows that share an id but not a text are judged each by its own text. Of rows that share both, one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_row", key)
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), words, distance)
+    rows = checkpointed(groups.groupBy("doc_id", "component_id").count())
+    named = lambda some: some.select(F.col("doc_id").alias("_row"))
+    repeated = named(rows.where("doc_id = component_id and count > 1"))
+    once = keyed.join(named(rows.where("doc_id != component_id or count > 1")), "_row", "left_anti")
+    return once.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)
