@@ -49,7 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     elif a.command == "sync":
         if not a.output:
             p.error("--output is required")
-        sync.sync_instance_run(tables, a.output, a.run_id[0] if a.run_id else None).show(truncate=False)
+        report = sync.sync_instance_run(tables, a.output, a.run_id[0] if a.run_id else None)
+        report.show(truncate=False)
+        return int(not report.filter("status = 'failed'").isEmpty())
     else:
         if not a.name or a.name.startswith("_") or not hasattr(jobs, a.name):
             p.error("job NAME must name a function of medalla.jobs")

@@ -442,7 +442,7 @@ def ingestion_raw_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enrolment_totals_by_year_institution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enrolment totals by year and institution, newest years first, 50 rows."""
+    """Enrolment totals by year and institution, newest years first."""
     return reports.enrolment_totals_by_year_institution(_t(spark, base_dir))
 
 

@@ -252,12 +252,13 @@ def routed_enrolment_totals(tables: TableSet, dims: Iterable[str] = ("ano", "ins
     )
 
 
-def enrolment_totals_by_year_institution(tables: TableSet, filters: Filters = None, k: int = 50) -> DataFrame:
+def enrolment_totals_by_year_institution(tables: TableSet, filters: Filters = None, k: int | None = None) -> DataFrame:
     """Enrolment totals per year and institution: newest years first, then largest
-    totals, first ``k`` rows."""
+    totals; only the first ``k`` rows when ``k`` is given."""
     g = _enrol(tables, filters).groupBy("ano", "instituicao").agg(*_sums3())
-    return top_k(g, [F.col("ano").desc_nulls_last(), F.col("matriculas").desc_nulls_last(),
-                     F.col("instituicao").asc_nulls_last()], k)
+    order = [F.col("ano").desc_nulls_last(), F.col("matriculas").desc_nulls_last(),
+             F.col("instituicao").asc_nulls_last()]
+    return g.orderBy(*order) if k is None else top_k(g, order, k)
 
 
 def enrolment_by_axis(tables: TableSet, filters: Filters = None) -> DataFrame:

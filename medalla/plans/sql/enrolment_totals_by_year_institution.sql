@@ -3,4 +3,3 @@ SELECT ano, instituicao, CAST(SUM(matriculas) AS BIGINT) AS matriculas,
        CAST(SUM(vagas_ofertadas) AS DECIMAL(28,6)) AS vagas_ofertadas, CAST(SUM(inscritos) AS DECIMAL(28,6)) AS inscritos
 FROM fast_enrolment GROUP BY 1, 2
 ORDER BY ano DESC NULLS LAST, matriculas DESC NULLS LAST, instituicao ASC NULLS LAST
-LIMIT 50

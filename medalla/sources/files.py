@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medalla.operators.joins import sized_broadcast
-from medalla.plans.ingest import PROBE_BYTES, choose_encoding
 
 
 def _cp1252_high() -> tuple[str, str]:
@@ -36,6 +35,7 @@ def _cp1252_high() -> tuple[str, str]:
 
 
 CP1252_FROM, CP1252_TO = _cp1252_high()
+CP1252_UNDEFINED = r"[\x81\x8D\x8F\x90\x9D]"
 BOM = "﻿"
 
 
@@ -57,25 +57,20 @@ def read_raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         "line_number"), "raw")
 
 
-def probe_encodings(raw_lines: DataFrame, limit: int = PROBE_BYTES) -> DataFrame:
-    """(file_path, encoding) from each file's first ``limit`` bytes. Only line numbers
-    up to ``limit`` can start inside the limit, so the offset window sees a bounded
-    number of rows per file."""
-    head = raw_lines.filter(F.col("line_number") <= limit).select(
-        "file_path", "line_number", F.substring("raw", 1, limit).alias("_b"))
-    before = Window.partitionBy("file_path").orderBy("line_number").rowsBetween(Window.unboundedPreceding, -1)
-    head = head.withColumn("_start", F.coalesce(F.sum(F.octet_length("_b") + 1).over(before), F.lit(0)))
-    inside = head.filter(F.col("_start") < limit)
-    g = inside.groupBy("file_path").agg(F.array_sort(F.collect_list(F.struct("line_number", "_b"))).alias("_p"))
-    newline = F.lit(bytearray(b"\n")).cast("binary")
-    sample = F.aggregate(F.transform("_p", lambda x: x["_b"]), F.lit(bytearray()).cast("binary"),
-                         lambda acc, b: F.concat(acc, b, newline))
-    return g.select("file_path", choose_encoding(F.substring(sample, 1, limit)).alias("encoding"))
+def probe_encodings(raw_lines: DataFrame) -> DataFrame:
+    """(file_path, encoding) from all bytes of each file: utf-8 when every line is valid
+    UTF-8, else cp1252, or latin-1 when a line holds a byte that cp1252 leaves undefined."""
+    undefined = F.decode("raw", "ISO-8859-1").rlike(CP1252_UNDEFINED)
+    g = raw_lines.groupBy("file_path").agg(
+        F.bool_and(F.is_valid_utf8(F.col("raw").cast("string"))).alias("_utf8"), F.bool_or(undefined).alias("_undefined"))
+    return g.select("file_path", F.when(F.col("_utf8"), "utf-8").when(F.col("_undefined"), "latin-1").otherwise(
+        "cp1252").alias("encoding"))
 
 
 def decode_line(raw: Column, encoding: Column, line_number: Column) -> Column:
-    """Text of a raw line in the file's encoding."""
-    utf8 = F.decode(raw, "UTF-8")
+    """Text of a raw line in the file's encoding. Bytes that are not valid UTF-8 in a file
+    read as such become replacement characters."""
+    utf8 = F.make_valid_utf8(raw.cast("string"))
     latin = F.decode(raw, "ISO-8859-1")
     sig = F.when(line_number == 1, F.regexp_replace(utf8, f"^{BOM}", "")).otherwise(utf8)
     return (

@@ -54,6 +54,19 @@ def test_line_numbers_across_splits(spark, scratch):
     assert all(int(r.t.split(";")[0]) == r.line_number for r in got)
 
 
+def test_encoding_is_decided_by_all_bytes(spark, scratch):
+    # Made-up files: the first accented letter comes after 64 KiB; a byte that cp1252 lacks; a broken UTF-8 file.
+    plain = b"1;plain\n" * 10_000
+    for name, last in [("late", "é – ü".encode("cp1252")), ("undefined", b"\xe9\x81"), ("utf8", "é – ü".encode())]:
+        with open(f"{scratch}/{name}.csv", "wb") as f:
+            f.write(plain + last + b"\n")
+    last = files.read_lines(spark, scratch).filter("line_number = 10001").collect()
+    got = {os.path.basename(r.file_path): (r.encoding, r.line_text) for r in last}
+    assert got == {"late.csv": ("cp1252", "é – ü"), "undefined.csv": ("latin-1", "é\x81"), "utf8.csv": ("utf-8", "é – ü")}
+    forced = files.read_lines(spark, f"{scratch}/late.csv", "utf-8").filter("line_number = 10001").first()
+    assert forced.line_text == "\ufffd \ufffd \ufffd"
+
+
 def test_land_stored_files(spark, scratch):
     import datetime as dt
 

@@ -1,9 +1,10 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from medalla.operators.sinks import insert_ignore, replace_partitions, upsert_by_key
+from medalla.operators.sinks import insert_ignore, materialize, replace_partitions, upsert_by_key
 from medalla.plans import ingest
 from medalla.streaming import landing, steps
 
@@ -207,3 +208,13 @@ def test_upsert_keeps_other_rows_of_the_null_partition(spark, scratch):
     replace_partitions(spark.createDataFrame([(1, "a", None), (2, "b", None), (3, "c", "x")], schema), path, ["part"])
     upsert_by_key(spark, spark.createDataFrame([(2, "new", None)], schema), path, ["k"], ["part"])
     assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "new"), (3, "c")]
+
+
+def test_failed_refresh_keeps_the_old_table(spark, scratch):
+    path = f"{scratch}/table"
+    materialize(spark.range(5), path)
+    with pytest.raises(Exception, match="made up"):
+        materialize(spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("made up")).cast("long")).otherwise(F.col("id")).alias("id")), path)
+    assert spark.read.parquet(path).count() == 5
+    materialize(spark.read.parquet(path).filter("id > 2"), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [3, 4]
