@@ -151,12 +151,13 @@ def land_files(tables: TableSet, lines: DataFrame, downloads: DataFrame, out_dir
     """Land fetched files held as lines into the raw tables under ``out_dir``.
 
     Each file goes to its domain's raw table (insert-ignore on run, file and row
-    number, partitioned by run_id); files of unknown domains and data lines with extra
-    cells go to the quarantine table; the header of every file goes to the header log;
-    and the download table records each file as landed with its landed row count.
-    Returns the per-download landed counts. Rerunning with the same input changes
-    nothing."""
-    from medalla.operators.sinks import insert_ignore, path_exists, replace_partitions, upsert_by_key
+    number, partitioned by run_id); the data lines of files of unknown domains and those
+    with extra cells go to the quarantine table (one row without a line for a rejected
+    file that has none); the header of every file goes to the header log; and the download
+    table records each file as landed with its landed row count, 0 for a file that holds
+    only a header. Returns the per-download landed counts. Rerunning with the same input
+    changes nothing, and files of a run may land in any number of calls."""
+    from medalla.operators.sinks import insert_ignore, path_exists, replace_groups, upsert_by_key
 
     spark = tables.spark
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
@@ -176,17 +177,24 @@ def land_files(tables: TableSet, lines: DataFrame, downloads: DataFrame, out_dir
     unknown = downloads.join(F.broadcast(known), "tipo_microdados", "left_anti")
     lineage = downloads.select("download_id", "run_id").dropDuplicates(["download_id"])
     extras = csv_lines.extra_cells(csv_lines.parsed_lines(lines)).join(lineage, "download_id")
-    rejected = unknown.select(
-        "run_id", "download_id", F.lit(None).cast("int").alias("source_row_number"),
+    data = csv_lines.numbered_data_lines(lines).select("download_id", "source_row_number", "line_text")
+    rejected = unknown.select("run_id", "download_id").join(data, "download_id", "left").select(
+        "run_id", "download_id", "source_row_number",
         F.lit("unsupported_domain").alias("error_type"), F.lit(None).cast("array<string>").alias("extra_values"),
-        F.lit(None).cast("string").alias("raw_line_text"))
-    replace_partitions(extras.select(*rejected.columns).unionByName(rejected), f"{out_dir}/quarantine", ["run_id"])
-    replace_partitions(csv_lines.header_log(lines).join(lineage, "download_id"), f"{out_dir}/download_columns",
-                       ["run_id"])
+        F.col("line_text").alias("raw_line_text"))
+    files = lineage.select("run_id", "download_id")
+    replace_groups(spark, extras.select(*rejected.columns).unionByName(rejected), f"{out_dir}/quarantine", files, ["run_id"])
+    replace_groups(spark, csv_lines.header_log(lines).join(lineage, "download_id"), f"{out_dir}/download_columns",
+                   files, ["run_id"])
     landed = counts[0] if counts else spark.createDataFrame([], "download_id bigint, landed_rows bigint")
     for c in counts[1:]:
         landed = landed.unionByName(c)
     landed = landed.groupBy("download_id").agg(F.sum("landed_rows").alias("landed_rows"))
+    # A file that arrived without data rows is done as well.
+    arrived = lines.select("download_id").distinct().join(
+        F.broadcast(known).join(downloads, "tipo_microdados").select("download_id").distinct(), "download_id", "left_semi")
+    landed = arrived.join(landed, "download_id", "left").select(
+        "download_id", F.coalesce("landed_rows", F.lit(0).cast("long")).alias("landed_rows"))
     status = downloads.join(landed, "download_id", "left").withColumns({
         "status": F.when(F.col("landed_rows").isNotNull(), "success").when(
             F.col("tipo_microdados").isin(*spec.DOMAIN_REGISTRY), F.col("status")).otherwise("failed"),

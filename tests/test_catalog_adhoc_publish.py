@@ -122,13 +122,47 @@ def test_land_files_counts_quarantine_and_status(spark, sf001, scratch):
     data_lines = {r.download_id: r.n for r in lines.filter("line_number > 1 AND line_text <> ''").groupBy(
         "download_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     for did, n in landed.items():
-        assert n == data_lines[did]
+        assert n == data_lines.get(did, 0)
     status = {r.download_id: (r.status, r.row_count_raw) for r in spark.read.parquet(f"{scratch}/downloads").collect()}
     assert all(status[d] == ("success", n) for d, n in landed.items())
     q = spark.read.parquet(f"{scratch}/quarantine").filter(F.col("error_type") == "csv_extra_columns").count()
     assert q == ingest.quarantine_extra_cells(t).count()
 
 
+def test_files_land_one_by_one_as_they_land_together(spark, scratch):
+    from medalla import spec
+    from medalla.plans import ingest
+    from tests.helpers import table_set
+
+    # Made-up files of one run: an extra cell, only a header, and a domain nobody knows.
+    texts = {1: ["Classe;Padrão", "D;1;more", "E;2"], 2: ["Classe;Padrão"], 3: ["a;b", "x;y", "", "z;w"], 4: ["Classe", "C,"]}
+    lines = spark.createDataFrame([(d, i, t) for d, text in texts.items() for i, t in enumerate(text, 1)],
+                                  "download_id long, line_number int, line_text string")
+    downloads = spark.createDataFrame(
+        [(d, "r", "i", "2024", "weather" if d == 3 else spec.STAFF, f"u{d}", f"{d}.csv", "", None, "running", None)
+         for d in texts], "download_id long, run_id string, instance_key string, ano_base string, tipo_microdados string, "
+        "microdados_url string, source_file_name string, source_file_sha256 string, row_count_raw long, status string, "
+        "finished_at timestamp")
+    types = {"raw_record_id": "long", "download_id": "long", "source_row_number": "int", "ingested_at": "timestamp"}
+    t = table_set(spark, {d.raw_table: spark.createDataFrame([], ", ".join(
+        f"{c} {types.get(c, 'string')}" for c in [*spec.LINEAGE_COLUMNS, "classe"])) for d in spec.DOMAINS})
+    ingest.land_files(t, lines, downloads, f"{scratch}/together")
+    for some in ("download_id < 3", "download_id >= 3"):
+        ingest.land_files(t, lines.filter(some), downloads.filter(some), f"{scratch}/apart")
+
+    def rows(name, *columns):
+        both = [spark.read.parquet(f"{scratch}/{way}/{name}").select(*columns).collect() for way in ("together", "apart")]
+        assert sorted(map(str, both[0])) == sorted(map(str, both[1]))
+        return {tuple(r) for r in both[1]}
+
+    assert rows("quarantine", "download_id", "source_row_number", "error_type", "raw_line_text") == {
+        (1, 1, "csv_extra_columns", "D;1;more"), (4, 1, "csv_extra_columns", "C,"),
+        (3, 1, "unsupported_domain", "x;y"), (3, 2, "unsupported_domain", "z;w")}
+    assert len(rows("download_columns", "download_id", "column_position", "column_name")) == 7
+    assert rows("downloads", "download_id", "status", "row_count_raw") == {
+        (1, "success", 2), (2, "success", 0), (3, "failed", None), (4, "success", 1)}
+
+
 def test_matrix_requests_cover_years_times_domains(spark, sf001):
     t = TableSet(spark, sf001)
     cfg = {r.instance_key: (len(r.anos), len(r.tipos)) for r in runs.instance_config_assembly(t).collect()
