@@ -1,8 +1,9 @@
 """Conversations from messages that quote each other.
 
-Lines that start with > are quoted, once more for each further >. Each quoted passage is looked up, by the hash of its
-words, among the passages that earlier messages wrote themselves. The message found for the outermost quote is the one
-that is answered, and answers connect messages into conversations, which keep only what each message says itself.
+Lines that start with > are quoted, once more for each further >. Each quoted passage and each of its paragraphs and
+lines is looked up, by the hash of its words, among those that earlier messages wrote themselves. So quotes are also found
+if they are cut, or if answers stand between them. The message that most of the outermost quote leads to is the one that
+is answered, and answers connect messages into conversations, which keep only what each message says itself.
 """
 
 from __future__ import annotations
@@ -41,18 +42,26 @@ def passages(text: Column) -> Column:
 
 
 def _digest(text: Column) -> Column:
-    """Hash of a passage's words, whatever their case and what stands between them; null without words."""
+    """Hash of a text's words, whatever their case and what stands between them; null without words."""
     words = F.trim(F.regexp_replace(F.lower(text), _NOT_WORD, " "))
-    return F.when(words != "", F.md5(words.cast("binary")))
+    return F.md5(F.nullif(words, F.lit("")).cast("binary"))
+
+
+def _digests(passage: Column) -> Column:
+    """Different hashes of a passage, its paragraphs and its lines."""
+    parts = F.concat(F.array(passage), F.split(passage, r"\n\s*\n"), F.split(passage, "\n"))
+    return F.array_compact(F.array_distinct(F.transform(F.array_distinct(parts), _digest)))
 
 
 def _answered(parts: DataFrame) -> DataFrame:
     """For each message that quotes an earlier one: the message it answers, and how many of its quotes were found."""
-    said = parts.where("level = 0").groupBy("_thread", "digest").agg(F.min("_order").alias("_source"))
+    # A part that several messages wrote says little about which of them is quoted.
+    said = parts.where("level = 0").groupBy("_thread", "digest").agg(F.min("_order").alias("_source"), (1 / F.count("*")).alias("vote"))
     quotes = parts.where("level > 0").join(said, ["_thread", "digest"]).where("_source < _order")
-    # The outermost quote counts, and the latest message if there are several of these.
-    outermost = F.max(F.struct((-F.col("level")).alias("outer"), F.col("_source").alias("parent")))["parent"]
-    return quotes.groupBy("_thread", "_order").agg(outermost.alias("_parent"), F.count("*").alias("linked_quotes"))
+    sources = quotes.groupBy("_thread", "_order", "level", "_source").agg(F.round(F.sum("vote"), 6).alias("votes"), F.collect_set("passage").alias("found"))
+    # The outermost quote counts, and the latest message if several have the most votes.
+    most = F.max(F.struct((-F.col("level")).alias("outer"), "votes", F.col("_source").alias("parent")))["parent"]
+    return sources.groupBy("_thread", "_order").agg(most.alias("_parent"), F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("linked_quotes"))
 
 
 def _ancestors(answers: DataFrame) -> DataFrame:
@@ -76,16 +85,17 @@ def link_conversations(messages: DataFrame, within: list[str], order: str) -> Da
 
     `within` names the columns in which quotes are looked for, such as a mailing list; `order` tells which messages
     there are earlier, and identifies them. Returns these columns, role, text (null if nothing is left), quotes (passages
-    quoted), linked_quotes (those found), reply_to (`order` of the message answered), conversation (`order` of its first
+    quoted), linked_quotes (those found, whole or in part), reply_to (`order` of the message answered), conversation (`order` of its first
     message) and depth. Sorted by conversation, depth and `order`, answers follow what they answer.
 
-    A passage that several messages wrote belongs to the first of them. Messages without order answer nothing. Rows that
+    The smallest part that is found is a line. What several messages wrote belongs to the first of them. Messages without order answer nothing. Rows that
     repeat a message stay. Null and empty texts quote nothing.
     """
     keyed = messages.select(*within, order, "role", "text", F.to_json(F.struct(*within)).alias("_thread"), F.col(order).alias("_order"))
     found = keyed.withColumn("_passages", passages(F.col("text")))
-    parts = found.select("_thread", "_order", F.inline("_passages")).select("_thread", "_order", "level", _digest(F.col("text")).alias("digest"))
-    answers = checkpointed(_answered(parts.where("digest is not null and _order is not null")))
+    cut = found.where("_order is not null").select("_thread", "_order", F.posexplode("_passages").alias("passage", "_said"))
+    parts = cut.select("_thread", "_order", "passage", "_said.level", F.explode(_digests(F.col("_said.text"))).alias("digest"))
+    answers = checkpointed(_answered(parts))
     places = answers.join(_ancestors(answers), ["_thread", "_order"])
     own = F.transform(F.filter("_passages", lambda p: (p["level"] == 0) & (p["text"] != "")), lambda p: p["text"])
     said = F.array_join(own, "\n")

@@ -102,3 +102,23 @@ def test_conversations_from_quotations(spark):
     assert [got["a", k].text for k in (1, 2, 3, 8)] == ["Shall we meet?\nOn Monday.", "Yes.", "Good.", None]
     assert (got["a", 3].quotes, got["a", 3].linked_quotes) == (2, 2)
     assert quotations.link_conversations(messages.where(F.lit(False)), ["thread"], "sent").count() == 0
+
+
+def test_cut_and_interleaved_quotes_are_found(spark):
+    # Made-up mails: long ones, and answers that quote a part of them.
+    first = "Dear all,\nthe hall is free.\n\nWho brings\nthe chairs?\n\n-- \nAnn"
+    second = "Dear all,\nthe lamps are broken.\nCan someone mend them?\n-- \nBen"
+    texts = {
+        1: first,
+        2: second,
+        3: "> Who brings the chairs?\nI do.",
+        4: "> the hall is free.\nGood.\n> Who brings\n> the chairs?\nNot me.",
+        5: "> Dear all,\n> the lamps are broken.\n\n> Can someone mend them?\nYes.",
+        6: "> Good.\n>> Who brings\n>> the chairs?\n> Not me.\nPity.",
+        7: "> Dear all,\n> never written\n> Can someone mend them?\nNo.",
+    }
+    messages = spark.createDataFrame([("a", k, "user", x) for k, x in texts.items()], "thread string, sent long, role string, text string")
+    got = {r.sent: r for r in quotations.link_conversations(messages, ["thread"], "sent").collect()}
+    assert {k: r.reply_to for k, r in got.items()} == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: 4, 7: 2}
+    assert {k: r.conversation for k, r in got.items()} == {1: 1, 2: 2, 3: 1, 4: 1, 5: 2, 6: 1, 7: 2}
+    assert (got[4].quotes, got[4].linked_quotes, got[4].text) == (2, 2, "Good.\nNot me.")
