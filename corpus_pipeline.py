@@ -30,9 +30,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
-    leaks = decontamination.benchmark_passages(docs, read_table(spark, base_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that hold a passage of a benchmark item.
+
+    Rows are told apart by id and text, so those without an id, or with the id of another text, are judged each by its own.
+    """
+    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    leaks = decontamination.benchmark_passages(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

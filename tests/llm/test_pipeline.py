@@ -19,3 +19,13 @@ def test_near_duplicate_stage_keeps_columns_and_null_texts_once(spark):
     docs = spark.createDataFrame([(1, None, 9), (2, "", 9), (4, TEXT, 9)], "doc_id long, text string, _extra int")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(tuple(r) for r in kept.collect()) == [(1, None, 9), (4, TEXT, 9)]
+
+
+def test_leak_stage_judges_each_row_by_its_own_text(spark, scratch):
+    # Made-up rows: leaked texts without an id and under an id that a clean text shares.
+    spark.createDataFrame([(1, TEXT)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, "so " + TEXT), (None, OTHER), (5, TEXT), (5, OTHER), (6, None), (7, TEXT), (8, OTHER)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, OTHER), (5, OTHER), (6, None), (8, OTHER)]
