@@ -218,3 +218,16 @@ def test_failed_refresh_keeps_the_old_table(spark, scratch):
     assert spark.read.parquet(path).count() == 5
     materialize(spark.read.parquet(path).filter("id > 2"), path)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [3, 4]
+
+
+def test_download_in_several_parts_lands_whole(spark, scratch):
+    lines = [(5, 1, "a;b"), (5, 2, "1;2;3"), (5, 3, ""), (5, 4, "4;5"), (5, 5, "6;7"), (6, 1, "c"), (6, 2, "8")]
+    meta = spark.createDataFrame([(5, "r", "2024", "Matrículas"), (6, "r", "2024", "Matrículas")],
+                                 "download_id long, run_id string, ano_base string, tipo_microdados string")
+    # The last lines come first, then the header; one part comes twice.
+    for part in (lines[4:], lines[:2], lines[1:4], lines[:2]):
+        landing.land_batch(spark, spark.createDataFrame(part, landing.LINES_SCHEMA), meta, f"{scratch}/cells", f"{scratch}/q")
+    got = spark.read.parquet(f"{scratch}/cells").collect()
+    assert sorted((r.download_id, r.source_row_number, r.column_name, r.value) for r in got) == [
+        (5, 1, "a", "1"), (5, 1, "b", "2"), (5, 2, "a", "4"), (5, 2, "b", "5"), (5, 3, "a", "6"), (5, 3, "b", "7"), (6, 1, "c", "8")]
+    assert [r.extra_values for r in spark.read.parquet(f"{scratch}/q").collect()] == [["3"]]
