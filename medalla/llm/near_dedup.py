@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medalla.llm.common import checkpointed
+from medalla.llm.common import checkpointed, free_name
 
 _SEED = 42
 #: Shingles whose bits are counted at once, for very long texts.
@@ -159,16 +159,17 @@ def near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
-    """The rows of `docs` without those that have a near duplicate among the rows kept.
+    """The rows of `docs` with one of each group of near duplicates, as `near_duplicates` groups them.
 
     Of each group, the row with the smallest doc_id stays; a null id comes after all others. Rows are told apart by id
     and text, so rows that share an id but not a text are judged each by its own text. Of rows that share both, one stays.
     """
+    row = free_name(docs, "row")
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
-    keyed = docs.withColumn("_row", key)
-    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), words, distance)
+    keyed = docs.withColumn(row, key)
+    groups = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"), words, distance)
     rows = checkpointed(groups.groupBy("doc_id", "component_id").count())
-    named = lambda some: some.select(F.col("doc_id").alias("_row"))
+    named = lambda some: some.select(F.col("doc_id").alias(row))
     repeated = named(rows.where("doc_id = component_id and count > 1"))
-    once = keyed.join(named(rows.where("doc_id != component_id or count > 1")), "_row", "left_anti")
-    return once.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)
+    once = keyed.join(named(rows.where("doc_id != component_id or count > 1")), row, "left_anti")
+    return once.unionByName(keyed.join(repeated, row, "left_semi").dropDuplicates([row])).select(docs.columns)

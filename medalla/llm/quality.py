@@ -51,6 +51,8 @@ class NeighbourVotes:
 
     def score(self, terms: np.ndarray) -> np.ndarray:
         """Share of label 1 in the votes for each row; the share in the sample where a text is like no labelled one."""
+        if not len(self.labels):
+            return np.ones(len(terms))
         share = float(self.labels.mean())
         cosine = _unit(terms @ self.space) @ self.vectors.T
         count = min(self.neighbours, len(self.labels))
@@ -60,16 +62,21 @@ class NeighbourVotes:
         return ((votes * self.labels[nearest]).sum(axis=1) + 1e-3 * share) / (votes.sum(axis=1) + 1e-3)
 
 
-def fit(labelled: DataFrame, sample: int = 8_000, dimensions: int = 64) -> NeighbourVotes:
-    """Fits on `sample` labelled texts at most (columns text and label 0 or 1), those whose texts' hashes come first.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 8_000, dimensions: int = 64) -> NeighbourVotes:
+    """Fits on `sample` different labelled texts at most, those whose hashes come first.
 
-    The sample bounds what reaches the driver, about 2 KB a text, and what each document is compared with.
+    docs has doc_id and text, labels doc_id and label (0 or 1; others do not count). Copies of a text count once for each
+    label they have. The sample bounds what reaches the driver, about 2 KB a text, and what each document is compared
+    with. Only ids and hashes are shuffled to choose it. Without any labelled text, every score is 1.
     """
     terms = F.pandas_udf(lambda texts: pd.Series([term_weights(x).astype(np.float16).tobytes() for x in texts]), "binary")
-    chosen = labelled.where("label is not null").select("text", "label").orderBy(F.xxhash64("text"), "label").limit(sample)
-    rows = chosen.select(terms("text").alias("terms"), "label").toPandas()
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    known = hashed.select("doc_id", "hash").join(labels.where("label in (0, 1)").select("doc_id", "label"), "doc_id")
+    chosen = known.select("hash", "label").distinct().orderBy("hash", "label").limit(sample)
+    texts = hashed.select("hash", "text").join(F.broadcast(chosen), "hash").dropDuplicates(["hash", "label"])
+    rows = texts.select("hash", terms("text").alias("terms"), "label").toPandas().sort_values(["hash", "label"])
     if rows.empty:
-        raise ValueError("no labelled text to learn from")
+        return NeighbourVotes(np.zeros((_TERMS + 1, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0, np.float32))
     found = np.stack([np.frombuffer(x, np.float16) for x in rows["terms"]]).astype(np.float32)
     rarity = np.log((1 + len(found)) / (1 + (found > 0).sum(axis=0))) + 0.1
     weighted = _unit(found * rarity)
@@ -79,8 +86,8 @@ def fit(labelled: DataFrame, sample: int = 8_000, dimensions: int = 64) -> Neigh
     return NeighbourVotes(space, _unit(found @ space), rows["label"].to_numpy(np.float32))
 
 
-def with_quality(docs: DataFrame, model: NeighbourVotes) -> DataFrame:
-    """Adds `quality_score` (0 to 1, higher: label 1 likelier) to every row. Null texts count as empty ones."""
+def with_quality(docs: DataFrame, model: NeighbourVotes, name: str = "quality_score") -> DataFrame:
+    """Adds a score in column `name` (0 to 1, higher: label 1 likelier) to every row. Null texts count as empty ones."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -88,4 +95,4 @@ def with_quality(docs: DataFrame, model: NeighbourVotes) -> DataFrame:
         parts = [texts.iloc[at : at + _DOCS_AT_ONCE] for at in range(0, len(texts), _DOCS_AT_ONCE)]
         return pd.Series(np.concatenate([shared.value.score(np.stack([term_weights(x) for x in part])) for part in parts]), dtype="float64")
 
-    return docs.withColumn("quality_score", scores("text"))
+    return docs.withColumn(name, scores("text"))

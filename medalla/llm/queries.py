@@ -11,13 +11,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalla.llm import decontamination, fingerprints, license_scan, lm_scoring, near_dedup, packing, quality, sharding, token_counts
+from medalla.llm import decontamination, fingerprints, license_scan, lm_scoring, minmax_dedup, near_dedup, packing, quality, sharding, token_counts, whitening
 from medalla.llm.common import read_table, text_or_empty
 
 SHARDS, SHUFFLE_SEED = 24, 20250101
 NEAR_WORDS, NEAR_DISTANCE = 4, 4
+SIMILAR_WORDS, SIMILAR_PERCENT = 5, 85
 QUALITY_LEAST = 0.7
 SEQUENCE_TOKENS, END_TOKEN = 4096, 1
+WHITENED_COMPONENTS, VECTOR_SCALE, VECTOR_OFFSET = 16, 64, 1_000_000
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def in_part(column: str, parts: int, part: int) -> Column:
 def quality_model(spark: SparkSession, base_dir: str) -> quality.NeighbourVotes:
     """The quality classifier, fitted on labelled documents that are not held out."""
     labels = read_table(spark, base_dir, "labels").where(~in_part("doc_id", 4, 2)).select("doc_id", F.col("quality").alias("label"))
-    return quality.fit(read_table(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit(read_table(spark, base_dir, "documents"), labels)
 
 
 def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,3 +92,16 @@ def score_texts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     scored = lm_scoring.score_texts(docs, docs.where(~in_part("doc_id", 7, 2)), tokenizer_text(tokenizer_dir))
     return scored.withColumn("held_out", in_part("doc_id", 7, 2))
+
+
+def whiten_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable embedding's whitened components, one row for each."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    white = whitening.whiten(vectors, "embedding", WHITENED_COMPONENTS, VECTOR_SCALE, VECTOR_OFFSET)
+    return white.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's count of shingles, the smallest id of its group of similar documents, and whether it is that one."""
+    found = minmax_dedup.near_duplicates(read_table(spark, base_dir, "documents"), SIMILAR_WORDS, SIMILAR_PERCENT)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -71,13 +71,35 @@ def test_many_items_are_searched_in_blocks(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in got} == {(k, k) for k in range(10)}
 
 
+def labels(spark, values):
+    return spark.createDataFrame(list(enumerate(values)), "doc_id long, label int")
+
+
+def test_quality_votes_are_those_of_a_plain_loop(spark):
+    rng = np.random.default_rng(6)
+    model = quality.NeighbourVotes(rng.random((quality._TERMS + 1, 5), np.float32), quality._unit(rng.random((40, 5))), rng.integers(0, 2, 40).astype(np.float32), 7, 3)
+    texts = [" ".join(rng.choice(WORDS, 20)) for _ in range(9)]
+    for row in quality.with_quality(docs(spark, texts), model, "text_quality").collect():
+        own = quality.term_weights(row.text) @ model.space
+        alike = sorted(((float(own @ v / np.linalg.norm(own)), label) for v, label in zip(model.vectors, model.labels)), reverse=True)[:7]
+        votes = sum(max(a, 0) ** 3 for a, _ in alike)
+        want = (sum(max(a, 0) ** 3 * label for a, label in alike) + 1e-3 * model.labels.mean()) / (votes + 1e-3)
+        assert abs(row.text_quality - want) < 1e-5
+
+
+def test_quality_without_labelled_texts(spark):
+    model = quality.fit(docs(spark, ["a", "b"]), labels(spark, []))
+    assert [r.quality_score for r in quality.with_quality(docs(spark, ["a", None]), model).collect()] == [1, 1]
+
+
 def test_quality_votes_on_texts_that_were_not_learnt(spark):
     rng = np.random.default_rng(5)
     good = [" ".join(rng.choice(WORDS, 60)).capitalize() for _ in range(120)]
     bad = [" ".join(w + "%%%" for w in rng.choice(WORDS, 60)) for _ in range(60)] + [" ".join(np.repeat(rng.choice(WORDS, 6), 10)) for _ in range(60)]
     rows = [(t, label) for texts, label in ((good, 1), (bad, 0)) for t in texts]
-    labelled = spark.createDataFrame(rows[::2] + [(None, 1), ("", 1), ("x", None)], "text string, label int")
-    model = quality.fit(labelled)
+    learnt = rows[::2] + [(None, 1), ("", 1), ("x", None)] + [rows[0]] * 50
+    model = quality.fit(docs(spark, [t for t, _ in learnt]), labels(spark, [label for _, label in learnt]))
+    assert len(model.labels) == len({text for text, _ in learnt} - {"x"})
     got = quality.with_quality(docs(spark, [t for t, _ in rows[1::2]] + [None, "", "a" * 3_000_000]), model).orderBy("doc_id").collect()
     right = [(r.quality_score >= 0.7) == (label == 1) for r, (_, label) in zip(got, rows[1::2])]
     assert np.mean(right) > 0.97
