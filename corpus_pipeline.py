@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalla.llm import decontamination, near_dedup, packing, quality, queries
-from medalla.llm.common import read_table, shared_folder
+from medalla.llm.common import free_name, read_table, shared_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    scored = quality.with_quality(docs, queries.quality_model(spark, base_dir))
-    return scored.where(F.col("quality_score") >= queries.QUALITY_LEAST).select(docs.columns)
+    score = free_name(docs, "score")
+    scored = quality.with_quality(docs, queries.quality_model(spark, base_dir), score)
+    return scored.where(F.col(score) >= queries.QUALITY_LEAST).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -34,9 +35,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     Rows are told apart by id and text, so those without an id, or with the id of another text, are judged each by its own.
     """
-    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    leaks = decontamination.benchmark_passages(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
+    row = free_name(docs, "row")
+    keyed = docs.withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    leaks = decontamination.benchmark_passages(keyed.select(F.col(row).alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
