@@ -11,7 +11,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medalla.llm.common import checkpointed, stored
@@ -51,19 +51,25 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def with_bands(rows: DataFrame, words: int) -> DataFrame:
-    """Adds n_shingles, key (equal for equal shingle sets) and bands (numbers that similar sets share)."""
+    """Adds n_shingles, key (equal for equal shingle sets), bands (numbers that similar sets share) and bits.
 
-    @F.pandas_udf("n_shingles long, key binary, bands array<long>")
+    bits holds the lowest bit of every signature value, and then the next one of every value.
+    """
+
+    @F.pandas_udf("n_shingles long, key binary, bands array<long>, bits array<long>")
     def sketched(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(sketch, texts), columns=["n_shingles", "key", "bands"])
+        return pd.DataFrame(map(sketch, texts), columns=["n_shingles", "key", "bands", "bits"])
 
-    def sketch(text: str | None) -> tuple[int, bytes, np.ndarray]:
+    def sketch(text: str | None) -> tuple[int, bytes, np.ndarray, np.ndarray]:
         import xxhash
 
         hashes = shingle_hashes(text, words)
-        values = signature(hashes)[: BANDS * BAND_VALUES].reshape(BANDS, -1) if len(hashes) else []
-        bands = [xxhash.xxh64_intdigest(band.tobytes(), k) for k, band in enumerate(values)]
-        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), np.array(bands, np.uint64).view(np.int64)
+        values = signature(hashes)
+        cut = values[: BANDS * BAND_VALUES].reshape(BANDS, -1) if len(hashes) else []
+        bands = np.array([xxhash.xxh64_intdigest(band.tobytes(), k) for k, band in enumerate(cut)], np.uint64)
+        # Products with odd factors keep a hash's low bits, so those above the middle are taken.
+        bits = np.packbits([values >> np.uint64(k) & np.uint64(1) for k in (40, 41)]).view(np.int64)
+        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), bands.view(np.int64), bits
 
     return rows.withColumn("_found", sketched("text")).select(*rows.columns, "_found.*")
 
@@ -93,10 +99,40 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return possible.where(similar("_a", "_b")).select("a", "b")
 
 
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the signature bits of two sets, and the shingles that each shares with any other, allow `percent` similarity.
+
+    Bits of similar sets differ more often than this allows in one of a hundred million cases.
+    """
+    longs = 2 * PERMUTATIONS // 64
+    differing = lambda k: F.get(f"{a}.bits", F.lit(k)).bitwiseXOR(F.get(f"{b}.bits", F.lit(k)))
+    equal = 2 * PERMUTATIONS - sum((F.bit_count(differing(k).bitwiseOR(differing(k + longs))) for k in range(longs)), F.lit(0))
+    share = percent / 100 + (1 - percent / 100) / 4
+    least = 2 * PERMUTATIONS * share - 6 * (2 * PERMUTATIONS * share * (1 - share)) ** 0.5
+    common = F.least(f"{a}.shared", f"{b}.shared")
+    return ((100 + percent) * common >= percent * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))) & (equal >= int(least))
+
+
+def _with_shared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Adds n_shingles, bits and shared (shingles that another set of the members has too), without hopeless members.
+
+    Copies with edits of their own are alike, but not alike enough, in great numbers. Shingles that no other set has
+    bound how similar a set can be to the smallest one in its band, so most such copies go without being compared.
+    """
+    numbers = F.pandas_udf(lambda found: found.map(lambda h: np.frombuffer(h, np.int64)), "array<long>")
+    some = stored(sets.join(members.select("set").distinct(), "set", "left_semi"))
+    counts = some.select("set", F.explode(numbers("hashes")).alias("hash")).groupBy("hash").agg(F.count("*").alias("times"), F.min("set").alias("set"))
+    alone = counts.where("times = 1").groupBy("set").agg(F.count("*").alias("alone"))
+    shared = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
+    about = members.join(some.join(alone, "set", "left").select("set", "n_shingles", "bits", shared.alias("shared")), "set")
+    smallest = about.groupBy("band").agg(F.min("n_shingles").alias("smallest"))
+    return stored(about.join(smallest, "band").where((100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))).drop("smallest"))
+
+
 def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of similar sets that connect whatever similar pairs with a common band connect.
 
-    members: band, set and root (the set itself), each once; sets: set and hashes.
+    members: band, set and root (the set itself), each once; sets: set, n_shingles, bits and hashes.
     """
     found = None
     for turn in range(_LEADERS + 1):
@@ -105,11 +141,12 @@ def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = members.join(leaders, "band").where("set != leader").select("set", F.col("leader").alias("other"))
         else:
             # Sets outside a band's largest component meet all that are not in their own.
-            sizes = members.groupBy("band", "root").count()
+            about = _with_shared(members, sets, percent)
+            sizes = about.groupBy("band", "root").count()
             largest = sizes.groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
-            few = members.join(largest, ["band", "root"], "left_anti").select("band", "set", "root")
-            every = members.select("band", F.col("set").alias("other"), F.col("root").alias("_root"))
-            pairs = few.join(every, "band").where("root != _root")
+            few = about.join(largest, ["band", "root"], "left_anti")
+            apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root"))
+            pairs = few.alias("x").join(about.alias("y"), apart & may_be_similar("x", "y", percent)).select("x.set", F.col("y.set").alias("other"))
         pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
         new = stored(similar_pairs(pairs, sets, percent))
         found = new if found is None else found.unionByName(new)
@@ -148,12 +185,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     marked = checkpointed(with_bands(rows, words).drop("text"))
     some = marked.where("n_shingles > 0")
     # Equal sets have equal bands, so one document stands for all of them.
-    grouped = some.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("row", "bands"), "row").alias("one"))
+    grouped = some.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("row", "n_shingles", "bands", "bits"), "row").alias("one"))
     sets = checkpointed(grouped.select("key", "first_id", "one.*", F.monotonically_increasing_id().alias("set")))
     members = _open(sets.select("set", F.explode(F.array_distinct("bands")).alias("band"), F.col("set").alias("root")))
-    compared = sets.join(members.select("set").distinct(), "set").select("set", "row")
+    compared = sets.join(members.select("set").distinct(), "set").select("set", "row", "n_shingles", "bits")
     texts = rows.join(compared, "row").dropDuplicates(["set"])
-    hashed = checkpointed(with_hashes(texts, words).select("set", "hashes"))
+    hashed = checkpointed(with_hashes(texts, words).select("set", "n_shingles", "bits", "hashes"))
     roots = components(links(members, hashed, percent))
     placed = sets.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
