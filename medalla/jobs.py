@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medalla.plans import adhoc, catalog, cleansing, curated, ingest, publish, quality, reports, runs, staging, sync
+from medalla.plans import adhoc, catalog, cleansing, curated, ingest, publish, quality, reports, runs, staging, stored_files, sync
 from medalla.sources.tables import TableSet
 
 
@@ -468,3 +468,8 @@ def relation_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = N
     t = _t(spark, base_dir)
     counts = publish.publish_curated_layer(t, out_dir or scratch_path(spark, "curated"))
     return publish.relation_catalog(t, counts)
+
+
+def land_stored_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the files handed in as bytes, with the raw table or quarantine each belongs to."""
+    return stored_files.routed_rows(_t(spark, base_dir))
