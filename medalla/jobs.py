@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medalla.plans import adhoc, catalog, cleansing, curated, ingest, publish, quality, reports, runs, staging, stored_files, sync
+from medalla.sources import report_payload
 from medalla.sources.tables import TableSet
 
 
@@ -473,3 +474,13 @@ def relation_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def land_stored_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the files handed in as bytes, with the raw table or quarantine each belongs to."""
     return stored_files.routed_rows(_t(spark, base_dir))
+
+
+def decode_catalog_payload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue entries (year, domain, file URL) of every capture of the public report."""
+    return report_payload.decode_catalog(_t(spark, base_dir)["catalog_captures"], "capture_id", "payload_json")
+
+
+def catalog_link_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each file link appeared in the public catalogue, vanished and came back."""
+    return catalog.link_history(_t(spark, base_dir))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medalla.operators.sinks import scratch_path
+
 DEFAULT_BLOCK = 1 << 17
 
 
@@ -44,3 +46,36 @@ def number_in_order(
         out_col, F.when(F.col("_kept"), (F.col("_off") + running).cast("int"))
     )
     return numbered.drop("_blk", "_kept", "_off")
+
+
+def number_all(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: 1, 2, ... over all rows in ascending ``order`` (which tells all rows apart).
+
+    Rows are dealt out by range and sorted, so no task holds them all; a row's number is its
+    place in its partition plus the rows of the partitions before. Ranges may be cut
+    differently if they are computed again, so the sorted rows are written first."""
+    path = scratch_path(df.sparkSession, "ordered")
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).sortWithinPartitions(*order)
+    ranged.withColumn("_place", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)).write.parquet(path)
+    ordered = df.sparkSession.read.schema(f"{_ddl(df)}_part int, _place long").parquet(path)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    return ordered.join(F.broadcast(starts), "_part").withColumn(name, F.col("_start") + F.col("_place") + 1).drop("_part", "_place", "_start")
+
+
+def _ddl(df: DataFrame) -> str:
+    return "".join(f"`{name}` {kind}, " for name, kind in df.dtypes)
+
+
+def unbroken_runs(rows: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """One row (*keys, run, first, last) per longest run of consecutive integers ``at`` that a
+    key has; ``run`` numbers a key's runs from 1. Rows are distinct and keys not null.
+
+    A run's ends are rows without a neighbour, found by joins on key and number, so a key with
+    very many rows is spread over all tasks and only its ends are ordered."""
+    def ends(step: int, name: str) -> DataFrame:
+        neighbours = rows.select(*keys, (F.col(at) + step).alias(at))
+        own = rows.select(*keys, at).join(neighbours, [*keys, at], "left_anti")
+        return own.withColumn("run", F.row_number().over(Window.partitionBy(*keys).orderBy(at))).withColumnRenamed(at, name)
+
+    return ends(1, "first").join(ends(-1, "last"), [*keys, "run"])

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medalla.operators.sequence import number_all, unbroken_runs
+from medalla.operators.sinks import read_written, scratch_path
 from medalla.plans.runs import domain_rank
+from medalla.sources.report_payload import decode_catalog
 from medalla.sources.tables import TableSet
 
 
@@ -147,3 +150,31 @@ def selection_validation(tables: TableSet) -> DataFrame:
     no_link = r.join(c, cond, "left_anti").select(
         "instance_key", "ano_base", "tipo_microdados", F.lit("no_link_for_pair").alias("problem"))
     return no_year.unionByName(no_link).distinct()
+
+
+LINK = ["ano_base", "tipo_microdados", "microdados_url"]
+
+
+def link_history(tables: TableSet) -> DataFrame:
+    """The periods in which the public catalogue listed each file link, from its captures.
+
+    A period is an unbroken run of captures that list the link. Captures without any entry
+    failed; they are left out and so end no period. ``gone_at`` is the first capture after the
+    period, null while the link is still listed."""
+    spark, captures = tables.spark, tables["catalog_captures"]
+    path = scratch_path(spark, "catalog-entries")
+    entries = decode_catalog(captures, "capture_id", "payload_json").select("capture_id", *LINK)
+    entries.write.parquet(path)
+    entries = read_written(spark, path, entries)
+    read = captures.select("captured_at", "capture_id").join(entries.select("capture_id").distinct(), "capture_id", "left_semi")
+    ordered = number_all(read.select("captured_at", "capture_id"), ["captured_at", "capture_id"], "at")
+    periods = unbroken_runs(entries.join(ordered, "capture_id").select(*LINK, "at"), LINK, "at")
+
+    def time(of: Column, name: str) -> DataFrame:
+        return ordered.select(of.alias(f"_{name}"), F.col("captured_at").alias(name))
+
+    times = periods.join(time(F.col("at"), "first_seen_at"), F.col("first") == F.col("_first_seen_at")).join(
+        time(F.col("at"), "last_seen_at"), F.col("last") == F.col("_last_seen_at")).join(
+        time(F.col("at") - 1, "gone_at"), F.col("last") == F.col("_gone_at"), "left")
+    return times.select(*LINK, F.col("run").alias("period"), "first_seen_at", "last_seen_at",
+                        (F.col("last") - F.col("first") + 1).alias("capture_count"), "gone_at")
