@@ -40,6 +40,18 @@ def ratio(num: Column | str, den: Column | str, scale: int = 2,
     return F.round(F.try_divide(_col(num), d), scale).cast(dtype)
 
 
+def exact_ratio(num: Column | str, den: Column | str, factor: int = 1) -> Column:
+    """factor * num / den to 2 places, half away from zero, from whole numbers, so that no
+    intermediate rounding moves a half; null when den is 0 or null. For values with up to 6
+    places."""
+    def whole(c: Column | str) -> Column:
+        return (_col(c).cast(DECIMAL_TYPE) * F.lit(1_000_000)).cast("decimal(34,0)")
+
+    size = F.nullif(F.abs(whole(den)), F.lit(0).cast("decimal(34,0)"))
+    hundredths = F.call_function("div", F.abs(whole(num)) * F.lit(200 * factor) + size, size * F.lit(2))
+    return (F.when((_col(num) < 0) != (_col(den) < 0), -hundredths).otherwise(hundredths) * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(28,2)")
+
+
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
     """end - start in whole seconds, rounded half up; null while end is null."""
     micros = (F.unix_micros(_col(end)) - F.unix_micros(_col(start))).cast("decimal(20,0)")

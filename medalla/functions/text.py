@@ -153,6 +153,23 @@ def institution_codes(c: Column | str) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(r"\b(IF[A-Z0-9]{2,})\b"), 1)
 
 
+# What may not stand next to a year or code in a text: letters, digits and underscores.
+_IN_WORD = r"[\p{L}\p{N}_]"
+
+
+def year_named(c: Column | str) -> Column:
+    """The first year from 1900 to 2099 that stands alone in a text, as int, or null."""
+    found = F.regexp_extract(_col(c), rf"(?<!{_IN_WORD})((?:19|20)[0-9]{{2}})(?!{_IN_WORD})", 1)
+    return F.nullif(found, F.lit("")).cast("int")
+
+
+def institution_named(c: Column | str) -> Column:
+    """The first institution code (IF and two or more of A-Z and 0-9) that stands alone in a
+    text, in capitals whatever its case there, or null."""
+    found = F.regexp_extract(F.upper(_col(c)), rf"(?<!{_IN_WORD})(IF[A-Z0-9]{{2,}})(?!{_IN_WORD})", 1)
+    return F.nullif(found, F.lit(""))
+
+
 def parse_iso_utc(c: Column | str) -> Column:
     """ISO-8601 text to timestamp; text without an offset is read as UTC (the session
     time zone must be UTC). Null when the text does not parse."""

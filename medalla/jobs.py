@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medalla.plans import adhoc, catalog, cleansing, curated, ingest, publish, quality, reports, runs, staging, stored_files, sync
+from medalla.plans import (adhoc, catalog, cleansing, curated, dashboards, ingest, institutions, publish, quality, reports, runs,
+                           staging, stored_files, sync)
 from medalla.sources import report_payload
 from medalla.sources.tables import TableSet
 
@@ -484,3 +485,23 @@ def decode_catalog_payload(spark: SparkSession, base_dir: str) -> DataFrame:
 def catalog_link_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each file link appeared in the public catalogue, vanished and came back."""
     return catalog.link_history(_t(spark, base_dir))
+
+
+def institution_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly scorecard per institution across all four domains, each from its newest file."""
+    return institutions.institution_scorecard(_t(spark, base_dir))
+
+
+def source_revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each refetched file changed per institution against the fetch before it."""
+    return institutions.source_revision_impact(_t(spark, base_dir))
+
+
+def dashboard_breakdowns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distribution of the four dashboards in one job."""
+    return dashboards.dashboard_breakdowns(_t(spark, base_dir))
+
+
+def answer_enrolment_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answers to all logged questions about enrolments."""
+    return dashboards.answer_enrolment_questions(_t(spark, base_dir))

@@ -6,6 +6,8 @@ per-run results; raw rows are never joined to each other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,23 +29,22 @@ def raw_union(tables: TableSet, columns: list[str]) -> DataFrame:
     return out
 
 
-def latest_run(tables: TableSet) -> DataFrame:
-    """One row: the run_id of the most recently started load run (ties: larger run_id)."""
-    runs = tables["load_runs"].select("run_id", "started_at")
-    return runs.orderBy(F.col("started_at").desc_nulls_last(), F.col("run_id").desc()).limit(1).select("run_id")
-
-
-def latest_run_with_rows(tables: TableSet, table: str) -> DataFrame:
-    """One row: the most recently started load run that has rows in ``table``."""
-    landed = tables[table].select("run_id").distinct()
-    runs = tables["load_runs"].select("run_id", "started_at").join(landed, "run_id", "left_semi")
-    return runs.orderBy(F.col("started_at").desc_nulls_last(), F.col("run_id").desc()).limit(1).select("run_id")
+def latest_run(tables: TableSet, table: str | None = None) -> str | None:
+    """The successful load run that finished last (then started last, then the greatest run_id); with
+    ``table``, among runs that have rows in it. None when there is no such run."""
+    runs = tables["load_runs"].filter(F.col("status") == "success").select("run_id", "finished_at", "started_at")
+    if table is not None:
+        runs = runs.join(tables[table].select("run_id").distinct(), "run_id", "left_semi")
+    first = runs.orderBy(F.col("finished_at").desc_nulls_last(), F.col("started_at").desc_nulls_last(), F.col("run_id").desc()).first()
+    return first["run_id"] if first else None
 
 
-def _run_filter(tables: TableSet, df: DataFrame, run_id: str | None, latest: DataFrame | None = None) -> DataFrame:
-    if run_id is not None:
-        return df.filter(F.col("run_id") == run_id)
-    return df.join(F.broadcast(latest if latest is not None else latest_run(tables)), "run_id", "left_semi")
+def _only_run(tables: TableSet, run_id: str | None, names: Sequence[str]) -> TableSet:
+    """The table set with the named tables cut to one run. The run is a literal, so the filter
+    reaches the scan and skips other runs' partitions and row groups."""
+    for name in names:
+        tables = tables.with_table(name, tables[name].filter(F.col("run_id") == F.lit(run_id)))
+    return tables
 
 
 def raw_counts_by_run(tables: TableSet) -> DataFrame:
@@ -133,15 +134,15 @@ def business_columns(df: DataFrame) -> list[str]:
 def payload_column_profile(tables: TableSet, run_id: str | None = None, n: int = 5,
                            table: str = "enrol_src") -> DataFrame:
     """Profile of every business column of a run's landed rows (when ``run_id`` is None,
-    the latest run that landed rows in the table): populated rows, distinct values and example values.
+    the last successful one that landed rows in the table): populated rows, distinct values and example values.
 
     example_values repeats each of the n smallest distinct values once per row holding
     it. Only (column, value, rows) triples are aggregated -- at most n per column reach
     the final collect -- and the repeats are expanded afterwards, so no task ever
     gathers a column's rows.
     """
-    latest = latest_run_with_rows(tables, table) if run_id is None else None
-    raw = _run_filter(tables, tables[table], run_id, latest)
+    run_id = latest_run(tables, table) if run_id is None else run_id
+    raw = _only_run(tables, run_id, [table])[table]
     cols = business_columns(tables[table])
     cells = raw.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.nullif(F.trim(F.col(c)), F.lit("")).alias("value")) for c in cols
@@ -209,10 +210,11 @@ def run_checks(tables: TableSet) -> DataFrame:
 
 
 def validate_raw_run(tables: TableSet, run_id: str | None = None) -> DataFrame:
-    """Named failures of one run (the latest when ``run_id`` is None): one row per check
-    with a count above 0. An empty result means the run passed."""
-    checks = _run_filter(tables, run_checks(tables), run_id)
-    return failures(checks, RUN_CHECK_NAMES)
+    """Named failures of one run (the last successful one when ``run_id`` is None): one row per
+    check with a count above 0. An empty result means the run passed."""
+    run_id = latest_run(tables) if run_id is None else run_id
+    names = ["load_runs", "file_downloads", *[d.raw_table for d in spec.DOMAINS]]
+    return failures(run_checks(_only_run(tables, run_id, names)), RUN_CHECK_NAMES)
 
 
 class ValidationFailed(RuntimeError):

@@ -1,6 +1,7 @@
 -- uses: core_checks, reconciliation
 WITH target AS (
-  SELECT run_id FROM load_runs ORDER BY started_at DESC NULLS LAST, run_id DESC LIMIT 1),
+  SELECT run_id FROM load_runs WHERE status = 'success'
+  ORDER BY finished_at DESC NULLS LAST, started_at DESC NULLS LAST, run_id DESC LIMIT 1),
 c AS (SELECT * FROM core_checks WHERE run_id IN (SELECT run_id FROM target)),
 rec AS (SELECT COUNT(*) FILTER (WHERE status = 'DIVERGENTE') AS div, COALESCE(SUM(manifest_rows), 0) AS man
         FROM reconciliation WHERE run_id IN (SELECT run_id FROM target)),

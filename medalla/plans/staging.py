@@ -18,6 +18,8 @@ columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,13 +84,15 @@ def content_hash(columns: list[str]) -> F.Column:
     return record_hash(columns)
 
 
-def build_staging(tables: TableSet, domain: spec.Domain | str, dedup_on_content: bool = False) -> DataFrame:
+def build_staging(tables: TableSet, domain: spec.Domain | str, dedup_on_content: bool = False,
+                  lineage: Sequence[str] = ()) -> DataFrame:
     """The staging rows of one domain, computed from its raw table (lazy).
 
     By default the dedup key is the landed ``record_hash``, which covers the file row
     (row number and file name included): only re-landed copies of one file row collapse.
     With ``dedup_on_content`` the key is a hash of the business columns instead, so rows
     repeating the same business content within a download also collapse to the latest.
+    ``lineage`` names raw columns to keep beside the staging columns.
     """
     d = _domain(domain)
     sources = sorted({c.raw for c in d.columns if c.kind != "null"})
@@ -98,10 +102,26 @@ def build_staging(tables: TableSet, domain: spec.Domain | str, dedup_on_content:
         selected = selected.withColumn("record_hash", content_hash(business))
     slim = selected.select(
         "download_id", "instance_key", "record_hash", "raw_record_id", "run_id",
-        *[s for s in sources if s not in ("instance_key",)],
+        *[s for s in dict.fromkeys([*sources, *lineage]) if s not in ("download_id", "instance_key", "record_hash", "run_id")],
     )
     kept = keep_latest(slim, ["download_id", "instance_key", "record_hash"], "raw_record_id")
-    return kept.select("raw_record_id", "run_id", "instance_key", *[_typed(c) for c in d.columns])
+    return kept.select("raw_record_id", "run_id", "instance_key", *lineage, *[_typed(c) for c in d.columns])
+
+
+def newest_staging(tables: TableSet, domain: spec.Domain | str) -> DataFrame:
+    """Staging rows with their ``ano_base``, for each of these years only those of one file: of the
+    successful downloads with staged rows, the one started last (then with the largest id).
+
+    Which file counts is decided from one row per file, so older files' rows are dropped at
+    the scan, before they would be deduplicated."""
+    d = _domain(domain)
+    raw = tables[d.raw_table]
+    done = tables["file_downloads"].filter(F.col("status") == "success").select("download_id", "started_at").distinct()
+    files = eligible_files(tables, raw).select("download_id", "ano_base", "tipo_microdados").distinct().join(done, "download_id")
+    newest = files.groupBy("ano_base", "tipo_microdados").agg(F.max(F.struct("started_at", "download_id")).alias("_file"))
+    chosen = newest.select("ano_base", "tipo_microdados", F.col("_file.download_id").alias("download_id"))
+    rows = raw.join(sized_broadcast(chosen), ["download_id", "ano_base", "tipo_microdados"], "left_semi")
+    return build_staging(tables.with_table(d.raw_table, rows), d, lineage=["ano_base"])
 
 
 def staging(tables: TableSet, domain: spec.Domain | str) -> DataFrame:
