@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,20 @@ _FREQUENT_WORDS = 200_000
 #: Passes over the distinct words that fit the pieces, and what each piece has before them.
 _PASSES, _PRIOR = 2, 0.01
 _TEXTS_AT_ONCE = 500
+#: Below this, a word's probability is found from logarithms.
+_LEAST = 1e-250
+
+
+@lru_cache(maxsize=1)
+def _tree(pieces: tuple[str, ...]) -> dict:
+    """The pieces by their symbols, with a piece's number under the empty key. Kept for the next task of a worker."""
+    root: dict = {}
+    for number, piece in enumerate(pieces):
+        node = root
+        for symbol in piece:
+            node = node.setdefault(symbol, {})
+        node[""] = number
+    return root
 
 
 class PieceLattice:
@@ -36,22 +51,20 @@ class PieceLattice:
 
     def __init__(self, pieces: list[str], logs: list[float]):
         self.logs = logs
-        self.root: dict = {}
-        for number, piece in enumerate(pieces):
-            node = self.root
-            for symbol in piece:
-                node = node.setdefault(symbol, {})
-            node[""] = number
-
-    def _arcs(self, word: str) -> Iterator[tuple[int, int, int]]:
+        self.root = _tree(tuple(pieces))
+
+    def _arcs(self, word: str) -> list[tuple[int, int, int]]:
         """(start, end, piece) of every piece in the word, by start."""
-        size = len(word)
-        for start in range(size):
-            node, at = self.root, start
-            while at < size and (node := node.get(word[at])) is not None:
-                at += 1
+        found, root = [], self.root
+        for start in range(len(word)):
+            node = root
+            for end, symbol in enumerate(word[start:], start + 1):
+                node = node.get(symbol)
+                if node is None:
+                    break
                 if "" in node:
-                    yield start, at, node[""]
+                    found.append((start, end, node[""]))
+        return found
 
     def forward(self, word: str, arcs: list[tuple[int, int, int]]) -> list[float]:
         """Log of the summed probability of all segmentations of each prefix."""
@@ -77,10 +90,27 @@ class PieceLattice:
         text = word.decode("latin-1") + _END
         return self.forward(text, self._arcs(text))[-1]
 
-    def add_expected(self, word: bytes, count: int, totals: np.ndarray) -> None:
-        """Adds to `totals` how often each piece is expected in `count` occurrences of the word."""
+    def add_expected(self, word: bytes, totals: list[float], chances: list[float]) -> None:
+        """Adds to `totals` how often each piece is expected in the word. `chances` are the pieces' probabilities.
+
+        Plain products are enough for all but very long words, whose probability is too small for them.
+        """
         text = word.decode("latin-1") + _END
-        arcs = list(self._arcs(text))
+        arcs = self._arcs(text)
+        reached, left = [0.0] * (len(text) + 1), [0.0] * (len(text) + 1)
+        reached[0] = 1.0
+        for start, end, piece in arcs:
+            reached[end] += reached[start] * chances[piece]
+        if reached[-1] < _LEAST:
+            self._add_expected_of_long(text, arcs, totals)
+            return
+        left[-1] = 1 / reached[-1]
+        for start, end, piece in reversed(arcs):
+            through = chances[piece] * left[end]
+            left[start] += through
+            totals[piece] += reached[start] * through
+
+    def _add_expected_of_long(self, text: str, arcs: list[tuple[int, int, int]], totals: list[float]) -> None:
         reached = self.forward(text, arcs)
         left = [-math.inf] * (len(text) + 1)
         left[-1] = 0.0
@@ -89,7 +119,7 @@ class PieceLattice:
                 through = self.logs[piece] + left[end]
                 high, low = max(left[start], through), min(left[start], through)
                 left[start] = high + math.log1p(math.exp(low - high))
-                totals[piece] += count * math.exp(reached[start] + through - reached[-1])
+                totals[piece] += math.exp(reached[start] + through - reached[-1])
 
 
 @dataclass(frozen=True)
@@ -152,12 +182,12 @@ def fit_pieces(words: DataFrame, pieces: list[str]) -> PieceLattice:
     for _ in range(_PASSES):
 
         def expected(batches: Iterator[pd.DataFrame], logs: list[float] = logs) -> Iterator[pd.DataFrame]:
-            lattice, totals = PieceLattice(pieces, logs), np.zeros(len(pieces))
+            lattice, totals, chances = PieceLattice(pieces, logs), [0.0] * len(pieces), np.exp(logs).tolist()
             for batch in batches:
                 for word in batch["word"]:
-                    lattice.add_expected(word, 1, totals)
+                    lattice.add_expected(word, totals, chances)
             used = np.flatnonzero(totals)
-            yield pd.DataFrame({"piece": used, "expected": totals[used]})
+            yield pd.DataFrame({"piece": used, "expected": np.array(totals)[used]})
 
         found = words.select("word").mapInPandas(expected, "piece int, expected double").groupBy("piece").agg(F.sum("expected").alias("expected")).toPandas()
         totals = np.full(len(pieces), _PRIOR)

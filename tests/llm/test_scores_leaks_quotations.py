@@ -32,9 +32,13 @@ def test_lattice_sums_all_segmentations():
     for size in range(1, 6):
         for word in map("".join, itertools.product("ab", repeat=size)):
             assert math.exp(lattice.log_probability(word.encode())) == pytest.approx(all_cuts(word + end, logs))
-    totals = np.zeros(len(pieces))
-    lattice.add_expected(b"abab", 3, totals)
-    assert sum(n * len(p) for n, p in zip(totals, pieces)) == pytest.approx(3 * 5)  # symbols are covered once
+    totals, same = [0.0] * len(pieces), [0.0] * len(pieces)
+    lattice.add_expected(b"abab", totals, np.exp(lattice.logs).tolist())
+    assert sum(n * len(p) for n, p in zip(totals, pieces)) == pytest.approx(5)  # symbols are covered once
+    lattice._add_expected_of_long("abab" + end, lattice._arcs("abab" + end), same)
+    assert totals == pytest.approx(same)
+    lattice.add_expected(b"ab" * 2_000, totals, np.exp(lattice.logs).tolist())
+    assert sum(n * len(p) for n, p in zip(totals, pieces)) == pytest.approx(5 + 4_001)
     assert lattice.log_probability(b"c") == -math.inf
 
 
