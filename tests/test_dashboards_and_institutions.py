@@ -64,8 +64,8 @@ def test_scorecard_takes_the_newest_file_of_each_domain(spark):
     assert (got["novo"].matriculas, got["novo"].registros_eficiencia, got["novo"].taxa_evasao) == (2, None, None)
 
 
-def test_every_dimension_of_a_panel_has_the_same_total(spark, sf0001):
-    tables = TableSet(spark, sf0001)
+def test_every_dimension_of_a_panel_has_the_same_total(spark, sf001):
+    tables = TableSet(spark, sf001)
     filters = {"uf": ["SP", "MG", "CE"], "ano": [2019, 2020, 2021, 2022]}
     for wanted in (None, filters):
         sums = dashboards.dashboard_breakdowns(tables, wanted).groupBy("painel", "dimensao").agg(F.sum("total").alias("total")).collect()
