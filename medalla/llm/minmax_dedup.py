@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from medalla.llm.common import checkpointed, stored
 from medalla.llm.near_dedup import components
@@ -23,6 +24,8 @@ _FACTORS = np.random.default_rng(20250613).integers(0, 1 << 63, PERMUTATIONS, dt
 _HASHES_AT_ONCE = 1024
 #: Rounds in which a band's members are compared with one of them.
 _LEADERS = 4
+#: Sets that have a rare shingle, at most.
+_RARE = 32
 
 
 def shingle_hashes(text: str | None, words: int) -> np.ndarray:
@@ -80,8 +83,22 @@ def with_hashes(rows: DataFrame, words: int) -> DataFrame:
     return rows.withColumn("hashes", found("text"))
 
 
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and signature bits of two sets allow `percent` similarity.
+
+    Bits of similar sets differ more often than this allows in one of a hundred million cases.
+    """
+    longs = 2 * PERMUTATIONS // 64
+    differing = lambda k: F.get(f"{a}.bits", F.lit(k)).bitwiseXOR(F.get(f"{b}.bits", F.lit(k)))
+    equal = 2 * PERMUTATIONS - sum((F.bit_count(differing(k).bitwiseOR(differing(k + longs))) for k in range(longs)), F.lit(0))
+    share = percent / 100 + (1 - percent / 100) / 4
+    least = 2 * PERMUTATIONS * share - 6 * (2 * PERMUTATIONS * share * (1 - share)) ** 0.5
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (equal >= int(least))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets (set, hashes) have an intersection of `percent` of their union at least."""
+    """Those of the pairs (a, b) whose sets (set, n_shingles, bits, hashes) have an intersection of `percent` of their union at least."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -91,42 +108,54 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
         return pd.Series(map(one, left, right), dtype=bool)
 
+    about = sets.select("set", "n_shingles", "bits")
+    both = pairs.join(about.alias("x"), F.col("a") == F.col("x.set")).join(about.alias("y"), F.col("b") == F.col("y.set"))
+    possible = both.where(may_be_similar("x", "y", percent)).select("a", "b")
     side = lambda name: sets.select(F.col("set").alias(name), F.col("hashes").alias(f"_{name}"))
-    size = lambda name: F.octet_length(f"_{name}")
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    # The smaller set bounds the intersection, and the larger one the union.
-    possible = both.where(100 * F.least(size("a"), size("b")) >= percent * F.greatest(size("a"), size("b")))
+    possible = possible.join(side("a"), "a").join(side("b"), "b")
     return possible.where(similar("_a", "_b")).select("a", "b")
 
 
-def may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether the signature bits of two sets, and the shingles that each shares with any other, allow `percent` similarity.
+def _rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set, hash, times, place) of the shingles that at most _RARE of the members' sets have, by their place in the set.
 
-    Bits of similar sets differ more often than this allows in one of a hundred million cases.
+    Shingles are placed by how many sets have them, the rarest first.
     """
-    longs = 2 * PERMUTATIONS // 64
-    differing = lambda k: F.get(f"{a}.bits", F.lit(k)).bitwiseXOR(F.get(f"{b}.bits", F.lit(k)))
-    equal = 2 * PERMUTATIONS - sum((F.bit_count(differing(k).bitwiseOR(differing(k + longs))) for k in range(longs)), F.lit(0))
-    share = percent / 100 + (1 - percent / 100) / 4
-    least = 2 * PERMUTATIONS * share - 6 * (2 * PERMUTATIONS * share * (1 - share)) ** 0.5
-    common = F.least(f"{a}.shared", f"{b}.shared")
-    return ((100 + percent) * common >= percent * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))) & (equal >= int(least))
+    numbers = F.pandas_udf(lambda found: found.map(lambda h: np.frombuffer(h, np.int64)), "array<long>")
+    shingles = sets.join(members.select("set").distinct(), "set", "left_semi").select("set", F.explode(numbers("hashes")).alias("hash"))
+    times = shingles.groupBy("hash").agg(F.count("*").alias("times")).where(F.col("times") <= _RARE)
+    place = F.row_number().over(Window.partitionBy("set").orderBy("times", "hash"))
+    return stored(shingles.join(times, "hash").select("set", "hash", "times", place.alias("place")))
 
 
-def _with_shared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Adds n_shingles, bits and shared (shingles that another set of the members has too), without hopeless members.
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (set, other) of different components that may be similar.
 
-    Copies with edits of their own are alike, but not alike enough, in great numbers. Shingles that no other set has
-    bound how similar a set can be to the smallest one in its band, so most such copies go without being compared.
+    Copies with edits of their own can be alike, but not alike enough, in great numbers. If two sets are similar, the rarest
+    shingle they share is among the first few of both. Either it is rare, and leads to few pairs; or they share no rare
+    one at all, and then they can only be similar if they have few of them.
     """
-    numbers = F.pandas_udf(lambda found: found.map(lambda h: np.frombuffer(h, np.int64)), "array<long>")
-    some = stored(sets.join(members.select("set").distinct(), "set", "left_semi"))
-    counts = some.select("set", F.explode(numbers("hashes")).alias("hash")).groupBy("hash").agg(F.count("*").alias("times"), F.min("set").alias("set"))
-    alone = counts.where("times = 1").groupBy("set").agg(F.count("*").alias("alone"))
-    shared = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
-    about = members.join(some.join(alone, "set", "left").select("set", "n_shingles", "bits", shared.alias("shared")), "set")
-    smallest = about.groupBy("band").agg(F.min("n_shingles").alias("smallest"))
-    return stored(about.join(smallest, "band").where((100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))).drop("smallest"))
+    rare = _rare_shingles(members, sets)
+    sizes = members.select("set", "root").distinct().join(sets.select("set", "n_shingles", "bits"), "set")
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    sought = rare.where("times > 1").join(sizes.drop("bits"), "set").where(F.col("place") <= first).select("hash", "set", "root", "n_shingles")
+    near = (F.col("x.hash") == F.col("y.hash")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.root") != F.col("y.root"))
+    alike = 100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
+    by_shingle = sought.alias("x").join(sought.alias("y"), near & alike).select("x.set", F.col("y.set").alias("other"))
+
+    shared = F.col("n_shingles") - F.coalesce("rare", F.lit(0))
+    about = sizes.join(rare.groupBy("set").agg(F.count("*").alias("rare")), "set", "left").withColumn("shared", shared)
+    placed = members.select("band", "set").join(about, "set")
+    smallest = placed.groupBy("band").agg(F.min("n_shingles").alias("smallest"))
+    possible = (100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
+    placed = stored(placed.join(smallest, "band").where(possible).drop("smallest"))
+    # Sets outside a band's largest component meet all that are not in their own.
+    largest = placed.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
+    few = placed.join(largest, ["band", "root"], "left_anti")
+    common = (100 + percent) * F.least("x.shared", "y.shared") >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root")) & common
+    by_band = few.alias("x").join(placed.alias("y"), apart & may_be_similar("x", "y", percent)).select("x.set", F.col("y.set").alias("other"))
+    return by_shingle.unionByName(by_band)
 
 
 def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -141,12 +170,7 @@ def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = members.join(leaders, "band").where("set != leader").select("set", F.col("leader").alias("other"))
         else:
             # Sets outside a band's largest component meet all that are not in their own.
-            about = _with_shared(members, sets, percent)
-            sizes = about.groupBy("band", "root").count()
-            largest = sizes.groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
-            few = about.join(largest, ["band", "root"], "left_anti")
-            apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root"))
-            pairs = few.alias("x").join(about.alias("y"), apart & may_be_similar("x", "y", percent)).select("x.set", F.col("y.set").alias("other"))
+            pairs = _remaining_pairs(members, sets, percent)
         pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
         new = stored(similar_pairs(pairs, sets, percent))
         found = new if found is None else found.unionByName(new)
