@@ -505,3 +505,8 @@ def dashboard_breakdowns(spark: SparkSession, base_dir: str) -> DataFrame:
 def answer_enrolment_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers to all logged questions about enrolments."""
     return dashboards.answer_enrolment_questions(_t(spark, base_dir))
+
+
+def course_offer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each institution started, stopped and resumed a course in a municipality."""
+    return institutions.course_offer_history(_t(spark, base_dir))

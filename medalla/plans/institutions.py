@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from medalla import spec
 from medalla.functions.metrics import DECIMAL_TYPE, exact_ratio
 from medalla.functions.text import fold_key
+from medalla.operators.sequence import unbroken_runs
+from medalla.operators.sinks import read_written, scratch_path
 from medalla.plans.staging import newest_staging
 from medalla.sources.tables import TableSet
 
@@ -87,3 +89,30 @@ def source_revision_impact(tables: TableSet) -> DataFrame:
     both = now.unionByName(before).groupBy("download_id", "instituicao", "previous_download_id", "microdados_url").agg(
         F.sum("before").alias("rows_before"), F.sum("now").alias("rows_now"))
     return both.withColumn("change_pct", exact_ratio(F.col("rows_now") - F.col("rows_before"), "rows_before", 100))
+
+
+COURSE = ["instituicao", "municipio", "nome_curso"]
+
+
+def course_offer_history(tables: TableSet) -> DataFrame:
+    """The periods in which an institution offered a course in a municipality, from the newest file of each year.
+
+    A period is an unbroken run of known years with rows of the course; a year without any file
+    ends none. ``encerrado_em`` is the first known year after it, null if the course still runs.
+    Rows without a course name are left out; other missing names are values of their own."""
+    spark = tables.spark
+    rows = newest_staging(tables, "enrolment").groupBy("ano_base", *COURSE).agg(F.count(F.lit(1)).alias("rows"))
+    named = rows.select("ano_base", *[folded(c).alias(c) for c in COURSE], "rows")
+    offers = named.groupBy("ano_base", *COURSE).agg(F.sum("rows").alias("rows")).withColumn("course", F.to_json(F.struct(*COURSE)))
+    path = scratch_path(spark, "offers")
+    offers.write.parquet(path)
+    offers = read_written(spark, path, offers)
+    # One row per year: few, whatever the number of files.
+    years = offers.select("ano_base").distinct().withColumn("at", F.row_number().over(Window.orderBy("ano_base")))
+    offers = offers.filter("nome_curso is not null").join(F.broadcast(years), "ano_base")
+    periods = unbroken_runs(offers.select("course", "at"), ["course"], "at")
+    first = offers.select("course", F.col("at").alias("first"), *COURSE, F.col("ano_base").alias("primeiro_ano"), F.col("rows").alias("matriculas_inicio"))
+    last = offers.select("course", F.col("at").alias("last"), F.col("ano_base").alias("ultimo_ano"), F.col("rows").alias("matriculas_fim"))
+    after = years.select((F.col("at") - 1).alias("last"), F.col("ano_base").alias("encerrado_em"))
+    found = periods.join(first, ["course", "first"]).join(last, ["course", "last"]).join(F.broadcast(after), "last", "left")
+    return found.select(*COURSE, F.col("run").alias("periodo"), "primeiro_ano", "ultimo_ano", "matriculas_inicio", "matriculas_fim", "encerrado_em")
