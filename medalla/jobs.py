@@ -510,3 +510,8 @@ def answer_enrolment_questions(spark: SparkSession, base_dir: str) -> DataFrame:
 def course_offer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each institution started, stopped and resumed a course in a municipality."""
     return institutions.course_offer_history(_t(spark, base_dir))
+
+
+def outcome_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completion and dropout rates of student groups against those of all students of the place."""
+    return institutions.outcome_gaps(_t(spark, base_dir))

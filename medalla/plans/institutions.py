@@ -14,6 +14,7 @@ from medalla.functions.metrics import DECIMAL_TYPE, exact_ratio
 from medalla.functions.text import fold_key
 from medalla.operators.sequence import unbroken_runs
 from medalla.operators.sinks import read_written, scratch_path
+from medalla.plans.cleansing import known_values_frame
 from medalla.plans.staging import newest_staging
 from medalla.sources.tables import TableSet
 
@@ -116,3 +117,33 @@ def course_offer_history(tables: TableSet) -> DataFrame:
     after = years.select((F.col("at") - 1).alias("last"), F.col("ano_base").alias("encerrado_em"))
     found = periods.join(first, ["course", "first"]).join(last, ["course", "last"]).join(F.broadcast(after), "last", "left")
     return found.select(*COURSE, F.col("run").alias("periodo"), "primeiro_ano", "ultimo_ano", "matriculas_inicio", "matriculas_fim", "encerrado_em")
+
+
+GROUPS = ("sexo", "cor_raca", "renda_familiar", "faixa_etaria")
+
+
+def outcome_gaps(tables: TableSet) -> DataFrame:
+    """Completion and dropout rates of student groups in each institution and state, and how far they
+    are from the rates of all students there, from the newest efficiency file of each year.
+
+    Spellings of sex and colour are unified; unknown ones count as missing. Missing values are a
+    group of their own, so the groups of a place add up to the same rows in every dimension."""
+    category = F.col("categoria_situacao")
+    rows = newest_staging(tables, "efficiency").groupBy("ano_base", "instituicao", "uf", *GROUPS).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(category == "Concluintes").alias("done"), F.count_if(category == "Evadidos").alias("left"))
+    places = F.array(F.struct(F.lit("instituicao").alias("nivel"), F.col("_name").alias("local")), F.struct(F.lit("uf").alias("nivel"), F.col("uf").alias("local")))
+    values = F.array(*[F.struct(F.lit(g).alias("dimensao"), F.col(g).alias("raw")) for g in GROUPS])
+    placed = rows.withColumn("_name", folded("instituicao")).select("ano_base", F.inline(places), *GROUPS, "n", "done", "left")
+    keys, sums = ["ano_base", "nivel", "local", "dimensao"], [F.sum(c).alias(c) for c in ("n", "done", "left")]
+    counts = placed.select("ano_base", "nivel", "local", F.inline(values), "n", "done", "left").groupBy(*keys, "raw").agg(*sums)
+    known = known_values_frame(tables, spec.KNOWN_CATEGORIES, spec.CATEGORY_SYNONYMS).withColumnRenamed("column_name", "dimensao")
+    found = counts.withColumn("key", fold_key("raw")).join(F.broadcast(known), ["dimensao", "key"], "left")
+    value = F.when(F.col("dimensao").isin("sexo", "cor_raca"), F.col("canonical_value")).otherwise(F.nullif(F.trim("raw"), F.lit("")))
+    groups = found.groupBy(*keys, value.alias("valor")).agg(*sums)
+    # A place has few groups, however many students.
+    place = Window.partitionBy(*keys)
+    every = groups.select("*", *[F.sum(c).over(place).alias(f"_{c}") for c in ("n", "done", "left")])
+    done, left = exact_ratio("done", "n", 100), exact_ratio("left", "n", 100)
+    return every.select(*keys, "valor", F.col("n").alias("registros"), done.alias("taxa_conclusao"), left.alias("taxa_evasao"),
+                        (done - exact_ratio("_done", "_n", 100)).cast("decimal(28,2)").alias("diferenca_conclusao"),
+                        (left - exact_ratio("_left", "_n", 100)).cast("decimal(28,2)").alias("diferenca_evasao"))
