@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medalla.plans import (adhoc, catalog, cleansing, curated, dashboards, ingest, institutions, publish, quality, reports, runs,
-                           staging, stored_files, sync)
+from medalla.plans import (adhoc, catalog, cleansing, column_audit, curated, dashboards, ingest, institutions, publish, quality, repair,
+                           reports, runs, staging, stored_files, sync)
 from medalla.sources import report_payload
 from medalla.sources.tables import TableSet
 
@@ -515,3 +515,20 @@ def course_offer_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def outcome_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completion and dropout rates of student groups against those of all students of the place."""
     return institutions.outcome_gaps(_t(spark, base_dir))
+
+
+def audit_source_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of each fetched file landing keeps, drops or misses, with the values concerned."""
+    return column_audit.audit_source_columns(_t(spark, base_dir))
+
+
+def backfill_instance_keys(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Right instance keys for landed rows, written with the staging rows of their runs under ``store_dir``."""
+    from medalla.operators.sinks import scratch_path
+
+    return repair.backfill_instance_keys(_t(spark, base_dir), store_dir or scratch_path(spark, "repaired"))
+
+
+def backfill_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connection records from the instances' configuration, new ones for instances without any."""
+    return repair.backfill_connections(_t(spark, base_dir))
