@@ -149,12 +149,16 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     smallest = placed.groupBy("band").agg(F.min("n_shingles").alias("smallest"))
     possible = (100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
     placed = stored(placed.join(smallest, "band").where(possible).drop("smallest"))
-    # Sets outside a band's largest component meet all that are not in their own.
-    largest = placed.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
-    few = placed.join(largest, ["band", "root"], "left_anti")
+    # Sets outside a band's largest component meet all that are not in their own, each pair in the first band that both have.
+    largest = placed.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+    bands = placed.groupBy("set").agg(F.collect_set("band").alias("bands"))
+    placed = placed.join(bands, "set").join(largest, "band").withColumn("few", F.col("root") != F.col("largest"))
     common = (100 + percent) * F.least("x.shared", "y.shared") >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root")) & common
-    by_band = few.alias("x").join(placed.alias("y"), apart & may_be_similar("x", "y", percent)).select("x.set", F.col("y.set").alias("other"))
+    once = ~F.col("y.few") | (F.col("x.set") < F.col("y.set"))
+    first_band = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root")) & once & common
+    possible = apart & may_be_similar("x", "y", percent) & first_band
+    by_band = placed.where("few").alias("x").join(placed.alias("y"), possible).select("x.set", F.col("y.set").alias("other"))
     return by_shingle.unionByName(by_band)
 
 
@@ -164,21 +168,22 @@ def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members: band, set and root (the set itself), each once; sets: set, n_shingles, bits and hashes.
     """
     found = None
-    for turn in range(_LEADERS + 1):
-        if turn < _LEADERS:
-            leaders = members.groupBy("band").agg(F.min_by("set", F.xxhash64("set", F.lit(turn))).alias("leader"))
-            pairs = members.join(leaders, "band").where("set != leader").select("set", F.col("leader").alias("other"))
-        else:
-            # Sets outside a band's largest component meet all that are not in their own.
-            pairs = _remaining_pairs(members, sets, percent)
-        pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
-        new = stored(similar_pairs(pairs, sets, percent))
+    for turn in range(_LEADERS):
+        leaders = members.groupBy("band").agg(F.min_by(F.struct("set", "root"), F.xxhash64("set", F.lit(turn))).alias("leader"))
+        # Those that are connected with the leader already need no comparison.
+        apart = members.join(leaders, "band").where("root != leader.root").select("set", F.col("leader.set").alias("other"))
+        new = _linked(apart, sets, percent)
         found = new if found is None else found.unionByName(new)
-        if turn < _LEADERS:
-            members = _open(_joined(members, new))
-            if members.isEmpty():
-                break
-    return found
+        members = _open(_joined(members, new))
+        if members.isEmpty():
+            return found
+    return found.unionByName(_linked(_remaining_pairs(members, sets, percent), sets, percent))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The similar ones of the pairs (set, other), as (a, b) with a < b."""
+    ordered = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
+    return stored(similar_pairs(ordered, sets, percent))
 
 
 def _joined(members: DataFrame, new: DataFrame) -> DataFrame:
