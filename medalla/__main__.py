@@ -2,6 +2,7 @@
 
 Commands:
   publish   write staging and every curated relation under --output, print row counts
+  refresh   like publish, as a new version that readers see once it is complete
   publish-runs  replace only the rows of --run-id (repeatable) in a published --output
   validate  validate a run (--run-id, default the latest) and exit 1 on failures
   sync      run the end-to-end sync of one run (--run-id) into --output
@@ -21,7 +22,7 @@ from medalla.sources.tables import TableSet
 
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="medalla")
-    p.add_argument("command", choices=["publish", "publish-runs", "validate", "sync", "job"])
+    p.add_argument("command", choices=["publish", "refresh", "publish-runs", "validate", "sync", "job"])
     p.add_argument("name", nargs="?")
     p.add_argument("--input", required=True)
     p.add_argument("--output")
@@ -31,10 +32,11 @@ def main(argv: list[str] | None = None) -> int:
     a = p.parse_args(argv)
     spark = build_session(a.master)
     tables = TableSet(spark, a.input)
-    if a.command == "publish":
+    if a.command in ("publish", "refresh"):
         if not a.output:
             p.error("--output is required")
-        publish.publish_curated_layer(tables, a.output).show(100, truncate=False)
+        write = publish.refresh_published if a.command == "refresh" else publish.publish_curated_layer
+        write(tables, a.output).show(100, truncate=False)
     elif a.command == "publish-runs":
         if not a.output or not a.run_id:
             p.error("--output and at least one --run-id are required")

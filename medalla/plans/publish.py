@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from medalla import spec
 from medalla.operators.sinks import materialize, read_written, replace_run_rows
+from medalla.operators.versions import current_version, make_current, new_version
 from medalla.plans import curated
 from medalla.plans.staging import build_staging
 from medalla.sources.tables import TableSet
@@ -101,6 +102,25 @@ def bind_published(tables: TableSet, out_dir: str) -> TableSet:
     return bound
 
 
+def refresh_published(tables: TableSet, root: str) -> DataFrame:
+    """Publish the whole layer as a new version under ``root``, and return (relation_name, row_count).
+
+    Readers that bind it with ``bind_current`` see all relations of one publish: the old ones
+    until every new one is written, also when the publish fails midway."""
+    version = new_version(root)
+    counts = publish_curated_layer(tables, version)
+    make_current(tables.spark, root, version)
+    return counts
+
+
+def bind_current(tables: TableSet, root: str) -> TableSet:
+    """``bind_published`` of the version that ``refresh_published`` completed last."""
+    version = current_version(tables.spark, root)
+    if version is None:
+        raise ValueError(f"nothing is published under {root} yet")
+    return bind_published(tables, version)
+
+
 # Groups of the published relations, for the relation catalogue.
 RELATION_GROUPS = {
     "ingestion_admin": "operational", "ingestion_dashboard": "operational", "data_quality_by_run": "quality",
