@@ -72,7 +72,8 @@ def land_domain_rows(lines: DataFrame, downloads: DataFrame, domain: spec.Domain
     """Wide raw rows of one domain from fetched lines: lineage plus one text column per
     raw business column (first header whose normalized name matches; finance headers
     through their aliases). raw_record_id is (download_id << 32) + row number, so later
-    downloads land with larger ids; download ids must stay below 2^31."""
+    downloads land with larger ids; a download id of 2^31 or more, for which there is no such
+    number, is an error."""
     files = downloads.filter(F.col("tipo_microdados") == domain.tipo).select(
         "download_id", "run_id", "instance_key", "ano_base", "tipo_microdados", "source_file_name",
         "source_file_sha256", F.col("microdados_url").alias("source_url")).dropDuplicates(["download_id"])
@@ -81,8 +82,10 @@ def land_domain_rows(lines: DataFrame, downloads: DataFrame, domain: spec.Domain
     wide = csv_lines.cells_wide(parsed, columns)
     ids = [c for c in ("codigo_da_matricula", "codigo_do_ciclo_matricula", "matricula", "cod_acao") if c in columns]
     fallback = F.concat_ws("|", "ano_base", "tipo_microdados", "source_file_name", F.col("source_row_number").cast("string"))
+    number = F.when(F.col("download_id") < 1 << 31, F.shiftleft(F.col("download_id"), 32) + F.col("source_row_number")).otherwise(
+        F.raise_error(F.concat(F.lit("download id too large: "), F.col("download_id").cast("string"))).cast("long"))
     landed = wide.withColumns({
-        "raw_record_id": F.shiftleft(F.col("download_id"), 32) + F.col("source_row_number"),
+        "raw_record_id": number,
         "record_hash": record_hash(columns + ["source_row_number", "source_file_name", "source_url"]),
         "source_record_id": F.coalesce(*[F.nullif(F.col(c), F.lit("")) for c in ids], fallback) if ids else fallback,
         "ingested_at": ingested_at if ingested_at is not None else F.current_timestamp(),

@@ -1,10 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from medalla import spec
 from medalla.operators.sinks import replace_groups
-from medalla.plans import column_audit, repair
+from medalla.plans import column_audit, ingest, repair
 from tests.helpers import table_set
 
 RAW = ", ".join(f"{c} {t}" for c, t in {
@@ -80,3 +81,13 @@ def test_connections_of_instances(spark):
     assert (got["norte"].connection_name, got["norte"].page_url, got["norte"].is_active, got["norte"].minted) == ("Norte", "p2", True, False)
     assert (got["norte_02"].instance_count, got["norte_02"].is_active, got["norte_02"].minted) == (2, True, True)
     assert (got["sul"].is_active, got["sul"].deleted_at, got["i_6"].deleted_at) == (False, day(3), None)
+
+
+def test_download_ids_without_row_numbers_are_an_error(spark):
+    lines = lambda file: spark.createDataFrame([(file, 1, "UO"), (file, 2, "a")], "download_id long, line_number int, line_text string")
+    lineage = ["run_id", "instance_key", "ano_base", "tipo_microdados", "source_file_name", "source_file_sha256", "microdados_url"]
+    files = lambda file: spark.createDataFrame([(file, "r", "a", "2020", spec.FINANCE, "f", "", "u")], ["download_id", *lineage])
+    landed = lambda file: ingest.land_domain_rows(lines(file), files(file), spec.FINANCE_DOMAIN, ["uo"]).collect()
+    assert landed((1 << 31) - 1)[0].raw_record_id == ((1 << 31) - 1 << 32) + 1
+    with pytest.raises(Exception, match="download id too large"):
+        landed(1 << 31)
