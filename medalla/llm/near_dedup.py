@@ -89,7 +89,8 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
             if k:
                 chain = chain & (so_far <= (k + 1) * distance // len(ring))
         within = within | chain
-    return left.join(right, ["start", "key"]).where((F.col("crowd_a") != F.col("crowd_b")) & within).select("a", "b")
+    # Spark takes the repeated fingerprints for as few bytes as the table has, and would send them to every executor.
+    return left.join(right.hint("merge"), ["start", "key"]).where((F.col("crowd_a") != F.col("crowd_b")) & within).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:

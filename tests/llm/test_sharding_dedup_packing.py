@@ -81,6 +81,12 @@ def test_close_pairs_are_complete(spark, distance):
     assert got == {frozenset((x, y)) for x in values for y in values if 0 < (x ^ y).bit_count() <= distance}
 
 
+def test_repeated_fingerprints_are_not_gathered_for_a_join(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("crowd")).checkpoint()
+    plan = near_dedup.close_pairs(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_crowded_and_chained_fingerprints_form_one_group(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "with_fingerprint", lambda docs, words: docs.select("doc_id", "fingerprint"))
     around = [0b1011 << 40 ^ (1 << i) ^ (1 << j) for i in range(30) for j in range(i)]  # 435 values around one
