@@ -87,6 +87,14 @@ def test_repeated_fingerprints_are_not_gathered_for_a_join(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_values_around_crowded_fingerprints_are_not_gathered_for_a_join(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "checkpointed", lambda df: df)
+    prints = spark.range(1000).select(F.col("id").alias("fingerprint")).checkpoint()
+    plan = near_dedup._crowds(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join [value" in line)
+    assert "SortMergeJoin" in join
+
+
 def test_crowded_and_chained_fingerprints_form_one_group(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "with_fingerprint", lambda docs, words: docs.select("doc_id", "fingerprint"))
     around = [0b1011 << 40 ^ (1 << i) ^ (1 << j) for i in range(30) for j in range(i)]  # 435 values around one
