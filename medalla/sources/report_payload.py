@@ -12,9 +12,9 @@ A payload holds ``results[].result.data.dsr.DS[]``; each dataset has value dicti
   trimmed and lose one pair of matching quotes.
 
 Rows with a year, a domain and a URL become entries; repeats keep their first
-occurrence. Rows of a member are numbered with posexplode and the repeat-previous
-rule is a ``last(..., ignorenulls)`` window per member, schema segment and column, so
-every step is a built-in expression; one payload's rows are a small group.
+occurrence. Rows of a member are numbered with posexplode, their values looked up in place,
+and the repeat-previous rule is a ``last(..., ignorenulls)`` window per member, schema segment
+and column, so every step is a built-in expression; one payload's rows are a small group.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ PAYLOAD_SCHEMA = (
     "struct<results: array<struct<result: struct<data: struct<dsr: struct<DS: array<struct<"
     f"PH: array<map<string, array<{ROW}>>>, ValueDicts: map<string, array<string>>>>>>>>>>"
 )
+SCHEMA_TYPE = "array<struct<N: string, DN: string>>"
 INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -44,19 +45,19 @@ def decoded_rows(payloads: DataFrame, id_col: str = "capture_id", json_col: str
     ph = ds.select("_id", "ri", "di", F.col("ds.ValueDicts").alias("dicts"), F.posexplode("ds.PH").alias("pi", "ph"))
     members = ph.select("_id", "ri", "di", "dicts", "pi", F.posexplode(F.map_entries("ph")).alias("mi", "m")).filter(
         F.col("m.key").startswith("DM"))
-    rows = members.select("_id", "ri", "di", "pi", "mi", "dicts", F.posexplode("m.value").alias("k", "row"))
+    # The rows that set a schema are few, so each row finds its own among them without a window.
+    heads = F.filter(
+        F.transform("m.value", lambda row, k: F.struct(k.alias("k"), F.try_variant_get(row["S"], "$", SCHEMA_TYPE).alias("S"))),
+        lambda head: head["S"].isNotNull())
+    members = members.select("_id", "ri", "di", "pi", "mi", "dicts", "m", heads.alias("heads"))
+    rows = members.select("_id", "ri", "di", "pi", "mi", "dicts", "heads", F.posexplode("m.value").alias("k", "row"))
+    rows = rows.withColumn("seg", F.size(F.filter("heads", lambda head: head["k"] <= F.col("k")))).filter(F.col("seg") > 0)
     rows = rows.select(
-        "_id", "ri", "di", "pi", "mi", "k", "dicts", "row",
-        F.try_variant_get(F.col("row")["S"], "$", "array<struct<N: string, DN: string>>").alias("S"),
+        "_id", "ri", "di", "pi", "mi", "k", "seg", "dicts", "row",
+        F.get("heads", F.col("seg") - 1)["S"].alias("schema"),
         F.try_variant_get(F.col("row")["C"], "$", "array<variant>").alias("C"),
         F.try_variant_get(F.col("row")["R"], "$", "int").alias("R"),
     )
-    member = ["_id", "ri", "di", "pi", "mi"]
-    upto = Window.partitionBy(*member).orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("seg", F.sum(F.when(F.col("S").isNotNull(), 1).otherwise(0)).over(upto)).filter(
-        F.col("seg") > 0)
-    in_seg = Window.partitionBy(*member, "seg").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("schema", F.first("S", ignorenulls=True).over(in_seg))
     n = F.size("schema")
     start = F.greatest(F.lit(0), F.least(F.coalesce(F.col("R"), n - F.size("C")), n))
     named = F.transform("schema", lambda s: F.element_at(F.col("row"), s["N"]))
@@ -68,10 +69,8 @@ def decoded_rows(payloads: DataFrame, id_col: str = "capture_id", json_col: str
             (i >= start) & (i < start + F.size("C")), F.struct(F.get(F.col("C"), i - start).alias("v")))),
     ).when(has_named, F.transform(named, lambda v: F.struct(v.alias("v"))))
     rows = rows.withColumn("cells", cells).filter(F.col("cells").isNotNull())
-    cols = rows.select(*member, "seg", "k", "dicts", "schema", F.posexplode("cells").alias("i", "cell"))
-    carry = Window.partitionBy(*member, "seg", "i").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = cols.withColumn("cur", F.last("cell", ignorenulls=True).over(carry))
-    v = F.col("cur.v")
+    cols = rows.select("_id", "ri", "di", "pi", "mi", "seg", "k", "dicts", "schema", F.posexplode("cells").alias("i", "cell"))
+    v = F.col("cell.v")
     dn = F.get(F.col("schema"), F.col("i"))["DN"]
     dictionary = F.element_at(F.col("dicts"), dn)
     idx = F.try_variant_get(v, "$", "bigint")
@@ -79,7 +78,12 @@ def decoded_rows(payloads: DataFrame, id_col: str = "capture_id", json_col: str
     looked_up = F.when(is_int & dn.isNotNull() & (idx >= 0) & (idx < F.size(dictionary)),
                        F.get(dictionary, idx.cast("int")))
     text = F.coalesce(looked_up, F.try_variant_get(v, "$", "string"))
-    cols = cols.withColumn("value", _clean(text))
+    # Values are looked up before rows are shuffled: a payload's dictionaries are about as large as the payload, and
+    # would go along with each of its cells.
+    member = ["_id", "ri", "di", "pi", "mi"]
+    cols = cols.select(*member, "seg", "k", "i", F.when(F.col("cell").isNotNull(), F.struct(_clean(text).alias("value"))).alias("cell"))
+    carry = Window.partitionBy(*member, "seg", "i").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = cols.withColumn("value", F.last("cell", ignorenulls=True).over(carry)["value"])
     return cols.groupBy(*member, "seg", "k").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("i", "value"))), lambda x: x["value"]).alias("values"))
 

@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+import re
 
 from medalla import jobs
+from medalla.sources import report_payload
 
 
 def plan_of(df) -> str:
@@ -52,3 +54,9 @@ def test_staged_counts_need_no_dedup_window(spark, sf001):
     for name in ("run_quality_checks", "staging_loss_breakdown", "ingestion_admin"):
         plan = plan_of(getattr(jobs, name)(spark, sf001))
         assert "Window (" not in plan and "WindowGroupLimit" not in plan, name
+
+
+def test_payload_dictionaries_are_not_shuffled_with_each_cell(spark):
+    payloads = spark.createDataFrame([(1, "{}")], "capture_id long, payload string")
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: (.*)", plan_of(report_payload.decoded_rows(payloads)))
+    assert shuffled and not [columns for columns in shuffled if "dicts" in columns]
