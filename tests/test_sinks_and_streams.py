@@ -117,6 +117,24 @@ def test_landing_batch_replay_adds_nothing(spark):
         assert spark.read.parquet(f"{base}/q").count() == 1
 
 
+def test_landing_batch_runs_few_tasks_whatever_the_streams_session_plans(spark, scratch):
+    of_stream = spark.newSession()
+    of_stream.conf.set("spark.sql.adaptive.enabled", "false")
+    of_stream.conf.set("spark.sql.shuffle.partitions", "50")
+    lines = of_stream.createDataFrame([(5, 1, "a;b"), (5, 2, "1;2"), (6, 1, "a"), (6, 2, "3")], landing.LINES_SCHEMA)
+    meta = spark.createDataFrame([(5, "r", "2024", "Matrículas")],
+                                 "download_id long, run_id string, ano_base string, tipo_microdados string")
+    spark.sparkContext.setJobGroup(scratch, "landing")
+    try:
+        landing.land_batch(spark, lines, meta, f"{scratch}/cells", f"{scratch}/q")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(k) for job in tracker.getJobIdsForGroup(scratch) for k in tracker.getJobInfo(job).stageIds]
+    assert spark.read.parquet(f"{scratch}/cells").count() == 3
+    assert stages and max(stage.numTasks for stage in stages if stage) < 50
+
+
 def test_step_stream_restart_with_new_files(spark):
     import datetime as dt
     import glob
