@@ -81,9 +81,9 @@ def decoded_rows(payloads: DataFrame, id_col: str = "capture_id", json_col: str
     # Values are looked up before rows are shuffled: a payload's dictionaries are about as large as the payload, and
     # would go along with each of its cells.
     member = ["_id", "ri", "di", "pi", "mi"]
-    cols = cols.select(*member, "seg", "k", "i", F.when(F.col("cell").isNotNull(), F.struct(_clean(text).alias("value"))).alias("cell"))
+    cols = cols.select(*member, "seg", "k", "i", F.when(F.col("cell").isNotNull(), F.transform(F.array(text), _clean)).alias("cell"))
     carry = Window.partitionBy(*member, "seg", "i").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = cols.withColumn("value", F.last("cell", ignorenulls=True).over(carry)["value"])
+    cols = cols.withColumn("value", F.get(F.last("cell", ignorenulls=True).over(carry), F.lit(0)))
     return cols.groupBy(*member, "seg", "k").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("i", "value"))), lambda x: x["value"]).alias("values"))
 
