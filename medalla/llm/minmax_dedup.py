@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from medalla.llm.common import checkpointed, stored
+from medalla.llm.common import stored
 from medalla.llm.near_dedup import components
 
 PERMUTATIONS, BANDS, BAND_VALUES = 128, 36, 7
 #: Odd factors permute the 64-bit numbers.
 _FACTORS = np.random.default_rng(20250613).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HASHES_AT_ONCE = 1024
-#: Rounds in which a band's members are compared with one of them.
+#: Rounds in which a band's members are compared with one of them, at most.
 _LEADERS = 4
+#: Another such round follows while the last one left at most this share of the pairs that are still open.
+_LEFT = 0.5
 #: Sets that have a rare shingle, at most.
 _RARE = 32
 
@@ -167,7 +169,7 @@ def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     members: band, set and root (the set itself), each once; sets: set, n_shingles, bits and hashes.
     """
-    found = None
+    found, before = None, _open_pairs(members)
     for turn in range(_LEADERS):
         leaders = members.groupBy("band").agg(F.min_by(F.struct("set", "root"), F.xxhash64("set", F.lit(turn))).alias("leader"))
         # Those that are connected with the leader already need no comparison.
@@ -175,8 +177,12 @@ def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         new = _linked(apart, sets, percent)
         found = new if found is None else found.unionByName(new)
         members = _open(_joined(members, new))
-        if members.isEmpty():
+        after = _open_pairs(members)
+        if not after:
             return found
+        if after > _LEFT * before:
+            break
+        before = after
     return found.unionByName(_linked(_remaining_pairs(members, sets, percent), sets, percent))
 
 
@@ -201,6 +207,12 @@ def _open(members: DataFrame) -> DataFrame:
     return stored(members.join(several, "band", "left_semi"))
 
 
+def _open_pairs(members: DataFrame) -> float:
+    """About how many pairs of components the bands hold; 0 if there are none."""
+    roots = members.groupBy("band").agg(F.count_distinct("root").cast("double").alias("roots"))
+    return roots.agg(F.sum(F.col("roots") * (F.col("roots") - 1) / 2)).first()[0] or 0.0
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -211,15 +223,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     is null only if no document of the group has an id.
     """
     rows = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row"))
-    marked = checkpointed(with_bands(rows, words).drop("text"))
+    marked = stored(with_bands(rows, words).drop("text"))
     some = marked.where("n_shingles > 0")
     # Equal sets have equal bands, so one document stands for all of them.
     grouped = some.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("row", "n_shingles", "bands", "bits"), "row").alias("one"))
-    sets = checkpointed(grouped.select("key", "first_id", "one.*", F.monotonically_increasing_id().alias("set")))
+    sets = stored(grouped.select("key", "first_id", "one.*", F.monotonically_increasing_id().alias("set")))
     members = _open(sets.select("set", F.explode(F.array_distinct("bands")).alias("band"), F.col("set").alias("root")))
     compared = sets.join(members.select("set").distinct(), "set").select("set", "row", "n_shingles", "bits")
     texts = rows.join(compared, "row").dropDuplicates(["set"])
-    hashed = checkpointed(with_hashes(texts, words).select("set", "n_shingles", "bits", "hashes"))
+    hashed = stored(with_hashes(texts, words).select("set", "n_shingles", "bits", "hashes"))
     roots = components(links(members, hashed, percent))
     placed = sets.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))

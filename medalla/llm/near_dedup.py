@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medalla.llm.common import checkpointed, free_name
+from medalla.llm.common import free_name, stored
 
 _SEED = 42
 #: Shingles whose bits are counted at once, for very long texts.
@@ -72,13 +72,13 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     under its two segments for every start, and looked up under these and all their variants by one bit.
     """
     ring = _segments(distance)
-    stored, sought = [], []
+    kept, sought = [], []
     for start in range(len(ring)):
         first, second = ring[start], ring[(start + 1) % len(ring)]
         key = lambda flipped: F.shiftleft(_part(F.col("fingerprint"), first), second[1]).bitwiseOR(_part(F.col("fingerprint"), second).bitwiseXOR(F.lit(flipped)))
-        stored.append(F.struct(F.lit(start).alias("start"), key(0).alias("key")))
+        kept.append(F.struct(F.lit(start).alias("start"), key(0).alias("key")))
         sought += [F.struct(F.lit(start).alias("start"), key(flipped).alias("key")) for flipped in [0, *(1 << k for k in range(second[1]))]]
-    left = prints.select(F.col("fingerprint").alias("a"), F.col("crowd").alias("crowd_a"), F.inline(F.array(*stored)))
+    left = prints.select(F.col("fingerprint").alias("a"), F.col("crowd").alias("crowd_a"), F.inline(F.array(*kept)))
     right = prints.select(F.col("fingerprint").alias("b"), F.col("crowd").alias("crowd_b"), F.inline(F.array(*sought)))
     differing = F.col("a").bitwiseXOR(F.col("b"))
     within = F.lit(False)
@@ -99,19 +99,19 @@ def components(links: DataFrame) -> DataFrame:
     In each round every node joins its neighbour that comes first in an order by hash, new in each round, and links
     move to the joined nodes. A round removes a constant share of the nodes on average, whatever the links' shape.
     """
-    links, found, turn = checkpointed(links.where("a != b").distinct()), None, 0
+    links, found, turn = stored(links.where("a != b").distinct()), None, 0
     while not links.isEmpty():
         rank = lambda node: F.struct(F.xxhash64(node, F.lit(turn)).alias("rank"), F.col(node).alias("node"))
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = both.groupBy("a").agg(F.min(rank("b")).alias("b")).select(F.col("a").alias("node"), F.least(rank("a"), "b")["node"].alias("root"))
-        first = checkpointed(first)
+        first = stored(first)
         moved = links.join(first.select(F.col("node").alias("a"), F.col("root").alias("x")), "a").join(first.select(F.col("node").alias("b"), F.col("root").alias("y")), "b")
-        links = checkpointed(moved.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        links = stored(moved.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         if found is None:
             found = first
         else:
             later = first.select(F.col("node").alias("root"), F.col("root").alias("_next"))
-            found = checkpointed(found.join(later, "root", "left").select("node", F.coalesce("_next", "root").alias("root")))
+            found = stored(found.join(later, "root", "left").select("node", F.coalesce("_next", "root").alias("root")))
         turn += 1
     return found if found is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
@@ -132,7 +132,7 @@ def _crowds(prints: DataFrame, distance: int) -> DataFrame:
     around = F.array(*[F.col("fingerprint").bitwiseXOR(F.lit(bit)) for bit in [0, *(1 << k for k in range(63)), -(1 << 63)]])
     near = crowded.select("fingerprint", F.explode(around).alias("value"))
     least = near.groupBy("value").agg(F.min("fingerprint").alias("crowd"))
-    return checkpointed(near.join(least.hint("merge"), "value").groupBy("fingerprint").agg(F.min("crowd").alias("crowd")))
+    return stored(near.join(least.hint("merge"), "value").groupBy("fingerprint").agg(F.min("crowd").alias("crowd")))
 
 
 def near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
@@ -145,8 +145,8 @@ def near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
     """
     if not 1 <= distance <= 15:
         raise ValueError("distance must be from 1 to 15")
-    marked = checkpointed(with_fingerprint(docs, words))
-    prints = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    marked = stored(with_fingerprint(docs, words))
+    prints = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     crowds = _crowds(prints, distance)
     grouped = prints.select("fingerprint").join(crowds, "fingerprint", "left").withColumn("crowd", F.coalesce("crowd", "fingerprint"))
     links = close_pairs(grouped, distance).unionByName(crowds.select(F.col("fingerprint").alias("a"), F.col("crowd").alias("b")))
@@ -169,7 +169,7 @@ def without_near_duplicates(docs: DataFrame, words: int, distance: int) -> DataF
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
     keyed = docs.withColumn(row, key)
     groups = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"), words, distance)
-    rows = checkpointed(groups.groupBy("doc_id", "component_id").count())
+    rows = stored(groups.groupBy("doc_id", "component_id").count())
     named = lambda some: some.select(F.col("doc_id").alias(row))
     repeated = named(rows.where("doc_id = component_id and count > 1"))
     once = keyed.join(named(rows.where("doc_id != component_id or count > 1")), row, "left_anti")
