@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medalla.llm.common import free_name, stored
+from medalla.llm.common import checkpointed, free_name, stored
 
 _SEED = 42
 #: Shingles whose bits are counted at once, for very long texts.
@@ -132,7 +132,7 @@ def _crowds(prints: DataFrame, distance: int) -> DataFrame:
     around = F.array(*[F.col("fingerprint").bitwiseXOR(F.lit(bit)) for bit in [0, *(1 << k for k in range(63)), -(1 << 63)]])
     near = crowded.select("fingerprint", F.explode(around).alias("value"))
     least = near.groupBy("value").agg(F.min("fingerprint").alias("crowd"))
-    return stored(near.join(least.hint("merge"), "value").groupBy("fingerprint").agg(F.min("crowd").alias("crowd")))
+    return checkpointed(near.join(least.hint("merge"), "value").groupBy("fingerprint").agg(F.min("crowd").alias("crowd")))
 
 
 def near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
