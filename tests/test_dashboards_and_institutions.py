@@ -66,6 +66,9 @@ def test_scorecard_takes_the_newest_file_of_each_domain(spark):
 
 def test_every_dimension_of_a_panel_has_the_same_total(spark, sf001):
     tables = TableSet(spark, sf001)
+    # Made up for the test: selections of the finance files, so that all four panels have rows.
+    files = tables["finance_src"].select("instance_key", "ano_base", "tipo_microdados").distinct().withColumn("is_active", F.lit(True))
+    tables = tables.with_table("selections", tables["selections"].unionByName(files, allowMissingColumns=True))
     filters = {"uf": ["SP", "MG", "CE"], "ano": [2019, 2020, 2021, 2022]}
     for wanted in (None, filters):
         sums = dashboards.dashboard_breakdowns(tables, wanted).groupBy("painel", "dimensao").agg(F.sum("total").alias("total")).collect()
