@@ -10,13 +10,14 @@ Only the most frequent words are broadcast. The others are joined by word, so no
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,10 @@ _END = "Ā"
 _FREQUENT_WORDS = 200_000
 #: Passes over the distinct words that fit the pieces, and what each piece has before them.
 _PASSES, _PRIOR = 2, 0.01
-_TEXTS_AT_ONCE = 500
+#: Characters of text, and words, that a task looks at together.
+_CHARACTERS_AT_ONCE, _WORDS_AT_ONCE = 4_000_000, 4_096
+#: Longer words are cut one by one.
+_LONG = 128
 #: Below this, a word's probability is found from logarithms.
 _LEAST = 1e-250
 
@@ -46,12 +50,120 @@ def _tree(pieces: tuple[str, ...]) -> dict:
     return root
 
 
+@lru_cache(maxsize=1)
+def _table(pieces: tuple[str, ...]) -> tuple[np.ndarray, ...]:
+    """The same tree as arrays, to follow many words at once. Node 1 is the root, and 0 stands for none.
+
+    Returns each node's piece (or -1), its only or first symbol and the node there, its row in the last array (or 0),
+    and in that the next node by symbol. Only nodes with several symbols have a row.
+    """
+    piece, symbol, child, row, rows = [-1, -1], [-1, -1], [0, 0], [0, 0], [{}]
+    waiting = [(1, _tree(pieces))]
+    while waiting:
+        number, node = waiting.pop()
+        after = {}
+        for key, value in node.items():
+            if key == "":
+                piece[number] = value
+                continue
+            after[ord(key)] = len(piece)
+            waiting.append((len(piece), value))
+            for column, empty in ((piece, -1), (symbol, -1), (child, 0), (row, 0)):
+                column.append(empty)
+        if after:
+            symbol[number], child[number] = next(iter(after.items()))
+        if len(after) > 1:
+            row[number] = len(rows)
+            rows.append(after)
+    follow = np.zeros((len(rows), ord(_END) + 2), np.int32)
+    for number, after in enumerate(rows):
+        follow[number, list(after)] = list(after.values())
+    return *(np.array(column, np.int32) for column in (piece, symbol, child, row)), follow
+
+
+def _symbols(words: list[bytes]) -> np.ndarray:
+    """A column of symbols for each word: its own, the end mark, and then one that no piece has."""
+    sizes = np.fromiter(map(len, words), int, len(words))
+    word = np.repeat(np.arange(len(words)), sizes)
+    out = np.full((sizes.max() + 1, len(words)), ord(_END) + 1, np.int32)
+    out[np.arange(len(word)) - (np.cumsum(sizes) - sizes)[word], word] = np.frombuffer(b"".join(words), np.uint8)
+    out[sizes, np.arange(len(words))] = ord(_END)
+    return out
+
+
 class PieceLattice:
     """Pieces with log probabilities, for sums over all segmentations of a word."""
 
     def __init__(self, pieces: list[str], logs: list[float]):
-        self.logs = logs
-        self.root = _tree(tuple(pieces))
+        self.pieces, self.logs = tuple(pieces), logs
+
+    @cached_property
+    def root(self) -> dict:
+        return _tree(self.pieces)
+
+    @cached_property
+    def chances(self) -> np.ndarray:
+        return np.exp(self.logs)
+
+    def _together(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, tuple, list]]:
+        """Groups of words of similar length: their places, the summed probability of each prefix, where in that the whole
+        words are, and (start, end, words, pieces) of every piece in them, by start. Long words are left out."""
+        sizes = np.fromiter(map(len, words), int, len(words))
+        order = np.argsort(sizes, kind="stable")
+        order = order[: np.searchsorted(sizes[order], _LONG, "right")]
+        piece_at, symbol_at, child_at, row_at, follow = _table(self.pieces)
+        for first in range(0, len(order), _WORDS_AT_ONCE):
+            places = order[first : first + _WORDS_AT_ONCE]
+            symbols = _symbols([words[k] for k in places])
+            reached, arcs = np.zeros((len(symbols) + 1, len(places))), []
+            reached[0] = 1
+            for start in range(len(symbols)):
+                word = np.flatnonzero(reached[start])
+                node = np.ones(len(word), np.int32)
+                for end in range(start, len(symbols)):
+                    symbol = symbols[end, word]
+                    node = np.where(symbol_at[node] == symbol, child_at[node], follow[row_at[node], symbol])
+                    there = np.flatnonzero(node)
+                    if not len(there):
+                        break
+                    word, node = word[there], node[there]
+                    piece = piece_at[node]
+                    whole = np.flatnonzero(piece >= 0)
+                    found, piece = word[whole], piece[whole]
+                    reached[end + 1, found] += reached[start, found] * self.chances[piece]
+                    arcs.append((start, end + 1, found, piece))
+            yield places, reached, (sizes[places] + 1, np.arange(len(places))), arcs
+
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """`log_probability` of each word."""
+        logs, alone = np.zeros(len(words)), np.ones(len(words), bool)
+        for places, reached, whole, _ in self._together(words):
+            chance = reached[whole]
+            enough = chance >= _LEAST
+            logs[places[enough]], alone[places[enough]] = np.log(chance[enough]), False
+        for place in np.flatnonzero(alone):
+            logs[place] = self.log_probability(words[place])
+        return logs
+
+    def expected(self, words: list[bytes]) -> np.ndarray:
+        """How often each piece is expected in all the words together."""
+        totals, alone = np.zeros(len(self.pieces)), np.ones(len(words), bool)
+        for places, reached, whole, arcs in self._together(words):
+            enough = reached[whole] >= _LEAST
+            alone[places[enough]] = False
+            left, times = np.zeros(reached.shape), []
+            left[whole] = np.divide(1, reached[whole], out=np.zeros(len(places)), where=enough)
+            for start, end, word, piece in reversed(arcs):
+                through = self.chances[piece] * left[end, word]
+                left[start, word] += through
+                times.append(reached[start, word] * through)
+            if arcs:
+                totals += np.bincount(np.concatenate([piece for *_, piece in reversed(arcs)]), np.concatenate(times), len(totals))
+        others = [0.0] * len(totals)
+        chances = self.chances.tolist() if alone.any() else []
+        for place in np.flatnonzero(alone):
+            self.add_expected(words[place], others, chances)
+        return totals + others
 
     def _arcs(self, word: str) -> list[tuple[int, int, int]]:
         """(start, end, piece) of every piece in the word, by start."""
@@ -137,40 +249,53 @@ class UnigramModel:
         """Words, and one end a document."""
         return self.words + self.documents
 
-    def base(self, count: int) -> float:
-        """log10 probability of a token with this count, by adding one to every count."""
-        return math.log10((count + 1) / (self.tokens + self.distinct + bool(self.documents) + 1))
+    def base(self, counts: np.ndarray | int) -> np.ndarray:
+        """log10 probability of tokens with these counts, by adding one to every count."""
+        return np.log10((counts + 1) / (self.tokens + self.distinct + bool(self.documents) + 1))
 
     def end(self) -> float:
         """log10 probability that a text ends after a word."""
         return math.log10((self.documents + 1) / (self.tokens + 2))
 
-    def word(self, word: bytes, count: int) -> float:
-        """log10 probability of a word, given its count in training."""
-        pieces = self.lattice.log_probability(word)
+    def score(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
+        """log10 probability of each word, given its count in training."""
+        logs = self.lattice.log_probabilities(words)
         if self.words:
             # Either the whole word, or any way through the pieces.
-            pieces += math.log(self.discount * self.distinct / self.words)
-            if count:
-                whole = math.log((count - self.discount) / self.words)
-                pieces = max(whole, pieces) + math.log1p(math.exp(-abs(whole - pieces)))
-        return pieces / math.log(10) + math.log10((self.words + 1) / (self.tokens + 2))
+            logs += math.log(self.discount * self.distinct / self.words)
+            known = counts > 0
+            logs[known] = np.logaddexp(logs[known], np.log((counts[known] - self.discount) / self.words))
+        return logs / math.log(10) + math.log10((self.words + 1) / (self.tokens + 2))
+
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows again, a bounded length of text at a time."""
+    for batch in batches:
+        before = np.cumsum([len(text or "") for text in batch["text"]])
+        for _, part in batch.groupby(before // _CHARACTERS_AT_ONCE):
+            yield part
 
-def _words(text: str | None) -> list[bytes]:
-    """What ASCII white space separates, with A-Z lower-cased."""
-    return (text or "").encode().lower().split()
+
+def _words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each word's text and its place among the distinct words; and these, as binary.
+
+    Words are what ASCII white space separates, with A-Z lower-cased.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.string(), from_pandas=True).fill_null("")))
+    words, text = split.flatten(), pc.list_parent_indices(split)
+    # White space at either end of a text leaves an empty word there.
+    full = pc.not_equal(words, "")
+    coded = words.filter(full).dictionary_encode()
+    return text.filter(full).to_numpy(), coded.indices.to_numpy(), coded.dictionary.cast(pa.binary())
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """word (binary) and count, over all texts."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: Counter[bytes] = Counter()
-            for text in batch["text"]:
-                found.update(_words(text))
-            yield pd.DataFrame({"word": list(found), "count": list(found.values())})
+        for part in _parts(batches):
+            _, place, distinct = _words(part["text"])
+            yield pd.DataFrame({"word": distinct.to_pandas(), "count": np.bincount(place, minlength=len(distinct))})
 
     return docs.select("text").mapInPandas(counted, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -182,12 +307,11 @@ def fit_pieces(words: DataFrame, pieces: list[str]) -> PieceLattice:
     for _ in range(_PASSES):
 
         def expected(batches: Iterator[pd.DataFrame], logs: list[float] = logs) -> Iterator[pd.DataFrame]:
-            lattice, totals, chances = PieceLattice(pieces, logs), [0.0] * len(pieces), np.exp(logs).tolist()
+            lattice, totals = PieceLattice(pieces, logs), np.zeros(len(pieces))
             for batch in batches:
-                for word in batch["word"]:
-                    lattice.add_expected(word, totals, chances)
+                totals += lattice.expected(batch["word"].tolist())
             used = np.flatnonzero(totals)
-            yield pd.DataFrame({"piece": used, "expected": np.array(totals)[used]})
+            yield pd.DataFrame({"piece": used, "expected": totals[used]})
 
         found = words.select("word").mapInPandas(expected, "piece int, expected double").groupBy("piece").agg(F.sum("expected").alias("expected")).toPandas()
         totals = np.full(len(pieces), _PRIOR)
@@ -226,40 +350,42 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer_json: str) -> Da
     def frequent_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared_model.value
         for batch in batches:
-            found = list(zip(batch["word"], batch["count"]))
-            yield pd.DataFrame({"word": batch["word"], "base": [model.base(count) for _, count in found], "score": [model.word(word, count) for word, count in found]})
+            counts = batch["count"].to_numpy()
+            yield pd.DataFrame({"word": batch["word"], "base": model.base(counts), "score": model.score(batch["word"].tolist(), counts)})
 
     frequent = words.where(F.col("count") >= _least_frequent(words)).mapInPandas(frequent_part, "word binary, base double, score double").toPandas()
-    shared_scores = context.broadcast(dict(zip(frequent["word"].map(bytes), zip(frequent["base"].tolist(), frequent["score"].tolist()))))
+    # The scores end with those of a word that isn't among them.
+    shared_scores = context.broadcast((pa.array(frequent["word"].map(bytes), pa.binary()), *(np.append(frequent[c].to_numpy(float), 0.0) for c in ("base", "score"))))
 
     def known_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row for each document with its frequent words' sums, and one for each other word in it."""
-        model, scores = shared_model.value, shared_scores.value
-        known = model.documents > 0
-        for batch in batches:
-            for at in range(0, len(batch), _TEXTS_AT_ONCE):
-                rows, rare = [], []
-                some = batch.iloc[at : at + _TEXTS_AT_ONCE]
-                for row, doc_id, text in zip(some["row"], some["doc_id"], some["text"]):
-                    found = _words(text)
-                    sums = [scores[word] for word in found if word in scores]
-                    rows.append((row, doc_id, None, len(found) + 1, len(sums) + known, math.fsum(x for x, _ in sums) + model.base(model.documents), math.fsum(y for _, y in sums) + model.end()))
-                    if len(sums) < len(found):
-                        rare += [(row, None, word, times, 0, 0.0, 0.0) for word, times in Counter(word for word in found if word not in scores).items()]
-                yield pd.DataFrame(rows + rare, columns=["row", "doc_id", "word", "n", "known", "base", "score"])
+        model, (frequent, base, score) = shared_model.value, shared_scores.value
+        for part in _parts(batches):
+            text, place, distinct = _words(part["text"])
+            at = pc.index_in(distinct, frequent).fill_null(len(frequent)).to_numpy()[place]
+            rare = at == len(frequent)
+            total = lambda values: np.bincount(text, values, len(part))
+            yield pd.DataFrame({
+                "row": part["row"], "doc_id": part["doc_id"], "word": None, "n": np.bincount(text, minlength=len(part)) + 1,
+                "known": total(~rare).astype(int) + (model.documents > 0),
+                "base": total(base[at]) + model.base(model.documents), "score": total(score[at]) + model.end()})
+            pairs, times = np.unique(text[rare].astype(int) * len(distinct) + place[rare], return_counts=True)
+            if len(pairs):
+                text, place = np.divmod(pairs, len(distinct))
+                yield pd.DataFrame({
+                    "row": part["row"].to_numpy()[text], "doc_id": None, "word": distinct.take(pa.array(place)).to_pandas(), "n": times,
+                    "known": 0, "base": 0.0, "score": 0.0})
 
     def rare_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Scores of the other words; equal ones come together."""
         model = shared_model.value
-        last, score = None, 0.0
         for batch in batches:
-            scores = []
-            for word, count in zip(batch["word"], batch["count"]):
-                if word != last:
-                    last, score = word, model.word(word, count)
-                scores.append(score)
-            base = [model.base(count) for count in batch["count"]]
-            yield pd.DataFrame({"row": batch["row"], "known": batch["n"] * (batch["count"] > 0), "base": batch["n"] * base, "score": batch["n"] * scores})
+            counts, n = batch["count"].to_numpy(), batch["n"]
+            first = np.flatnonzero(batch["word"] != batch["word"].shift())
+            scores = model.score(batch["word"].iloc[first].tolist(), counts[first])
+            yield pd.DataFrame({
+                "row": batch["row"], "known": n * (counts > 0), "base": n * model.base(counts),
+                "score": n * np.repeat(scores, np.diff(first, append=len(batch)))})
 
     # Rows are numbered, so that repeated ids stay apart.
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))

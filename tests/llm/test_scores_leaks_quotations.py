@@ -42,6 +42,31 @@ def test_lattice_sums_all_segmentations():
     assert lattice.log_probability(b"c") == -math.inf
 
 
+def test_words_cut_together_score_like_single_ones():
+    end = lm_scoring._END
+    pieces = ["a", "b", "ab", "ba", "aba", "bbbb", end, "a" + end, "ab" + end]
+    lattice = lm_scoring.PieceLattice(pieces, np.log(np.arange(1, 10) / 45).tolist())
+    words = ["".join(w).encode() for size in range(9) for w in itertools.product("ab", repeat=size)] * 10 + [b"ab" * 60, b"ba" * 2_000, b"abab"]
+    assert lattice.log_probabilities(words).tolist() == pytest.approx([lattice.log_probability(w) for w in words])
+    totals = [0.0] * len(pieces)
+    for word in words:
+        lattice.add_expected(word, totals, np.exp(lattice.logs).tolist())
+    assert lattice.expected(words).tolist() == pytest.approx(totals)
+    assert lattice.log_probabilities([b"abc", b"c"]).tolist() == [-math.inf, -math.inf]
+    assert lattice.log_probabilities([]).size == 0 and lattice.expected([]).sum() == 0
+
+
+def test_frequent_and_joined_words_score_alike(spark, monkeypatch):
+    texts = [" \x0bThe  cat\tsat\n", "\x1c the É é", None, "cat " * 50 + "unseen " * 3, "", "  "]
+    whole = lm_scoring.score_texts(docs(spark, texts), docs(spark, texts[:3]), tokenizer_text()).orderBy("doc_id").collect()
+    assert [r.n_tokens for r in whole] == [4, 5, 1, 54, 1, 1]
+    assert [r.n_known for r in whole] == [4, 5, 1, 51, 1, 1]
+    monkeypatch.setattr(lm_scoring, "_FREQUENT_WORDS", 0)
+    joined = lm_scoring.score_texts(docs(spark, texts), docs(spark, texts[:3]), tokenizer_text()).orderBy("doc_id").collect()
+    for a, b in zip(whole, joined):
+        assert (a.n_tokens, a.n_known, a.base_score, a.score) == pytest.approx((b.n_tokens, b.n_known, b.base_score, b.score))
+
+
 def test_text_scores(spark):
     training = docs(spark, ["the cat sat", "The cat ran", None, "the end"])
     texts = ["the cat", "the dog", None, "", "\x0b zzz", "q" * 20_000]
