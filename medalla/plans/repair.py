@@ -15,6 +15,10 @@ from medalla.plans.staging import build_staging
 from medalla.sources.tables import TableSet
 
 
+#: Parts that a run's rows are dealt to, so that a large run fills several tasks.
+_PARTS_OF_RUN = 64
+
+
 def wrong_keys(tables: TableSet, raw: DataFrame) -> DataFrame:
     """(run_id, download_id, previous_key, right_key) of the raw rows whose instance key is missing or wrong.
 
@@ -43,6 +47,15 @@ def repaired_rows(raw: DataFrame, wrong: DataFrame) -> DataFrame:
                         F.col("r.instance_key").alias("previous_key"), F.col("w.right_key").isNotNull().alias("repaired"))
 
 
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """The same rows in tasks of bounded size, each with the rows of few runs.
+
+    A small file can hold very many rows, and a task that sorts them would hold all of its file.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.hash("raw_record_id"), F.lit(_PARTS_OF_RUN)))
+    return dealt.hint("rebalance", "run_id", "_part").drop("_part")
+
+
 def backfill_instance_keys(tables: TableSet, store_dir: str) -> DataFrame:
     """Writes right instance keys to the raw tables and stages the runs concerned again; returns the repaired rows.
 
@@ -63,14 +76,14 @@ def backfill_instance_keys(tables: TableSet, store_dir: str) -> DataFrame:
         raw = tables[d.raw_table]
         wrong = written(wrong_keys(tables, raw))
         rows = written(repaired_rows(raw, wrong))
-        staged = written(build_staging(tables.with_table(d.raw_table, rows.select(*raw.columns)), d))
+        staged = written(build_staging(tables.with_table(d.raw_table, spread_rows(rows.select(*raw.columns))), d))
         listed = rows.where("repaired").dropDuplicates(["raw_record_id"]).join(
             staged.select("raw_record_id", F.lit(True).alias("_kept")), "raw_record_id", "left")
         lists.append(written(listed.select(F.lit(d.raw_table).alias("raw_table"), "raw_record_id", "previous_key", "instance_key",
                                            F.col("_kept").isNotNull().alias("staged"))))
         replace_groups(spark, staged.withColumn("processed_at", F.current_timestamp()), f"{store_dir}/staging/{d.key}",
                        wrong.select("run_id").distinct(), ["run_id"])
-        replace_partitions(rows.select(*raw.columns), f"{store_dir}/raw/{d.raw_table}", ["run_id"])
+        replace_partitions(spread_rows(rows.select(*raw.columns)), f"{store_dir}/raw/{d.raw_table}", ["run_id"])
     return reduce(DataFrame.unionByName, lists)
 
 

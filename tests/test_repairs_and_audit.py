@@ -50,6 +50,19 @@ def test_keys_come_from_the_download_then_the_run(spark, scratch):
     assert spark.read.parquet(f"{scratch}/raw/finance_src").count() == len(rows)
 
 
+def test_rows_of_one_large_run_fill_several_tasks(spark, scratch):
+    rows = spark.range(100_000).coalesce(1).select(F.lit("r1").alias("run_id"), F.col("id").alias("raw_record_id"), F.sha2(F.col("id").cast("string"), 256).alias("cell"))
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1MB")
+    try:
+        repair.spread_rows(rows).write.parquet(f"{scratch}/t")
+    finally:
+        spark.conf.set(name, before)
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/t").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 60_000
+
+
 def test_groups_without_rows_leave_none_behind(spark, scratch):
     rows = spark.createDataFrame([("r1", 1), ("r2", 2), (None, 3)], "run string, n int")
     rows.write.partitionBy("run").parquet(f"{scratch}/t")
