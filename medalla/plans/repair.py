@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 from medalla import spec
 from medalla.operators.backfill import mint_keys
 from medalla.operators.joins import sized_broadcast
-from medalla.operators.sinks import read_written, replace_groups, replace_partitions, scratch_path
+from medalla.operators.sinks import read_written, replace_groups, replace_partitions, scratch_path, spread_rows
 from medalla.plans.staging import build_staging
 from medalla.sources.tables import TableSet
 
 
-#: Parts that a run's rows are dealt to, so that a large run fills several tasks.
-_PARTS_OF_RUN = 64
-
-
 def wrong_keys(tables: TableSet, raw: DataFrame) -> DataFrame:
     """(run_id, download_id, previous_key, right_key) of the raw rows whose instance key is missing or wrong.
 
@@ -47,13 +43,14 @@ def repaired_rows(raw: DataFrame, wrong: DataFrame) -> DataFrame:
                         F.col("r.instance_key").alias("previous_key"), F.col("w.right_key").isNotNull().alias("repaired"))
 
 
-def spread_rows(rows: DataFrame) -> DataFrame:
-    """The same rows in tasks of bounded size, each with the rows of few runs.
+def listed_rows(rows: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each repaired row once, with its stored and its right key; `staged` tells whether the staging rows hold it.
 
-    A small file can hold very many rows, and a task that sorts them would hold all of its file.
+    All rows of a table may be repaired, so they are joined by sorting: no task holds a whole side.
     """
-    dealt = rows.withColumn("_part", F.pmod(F.hash("raw_record_id"), F.lit(_PARTS_OF_RUN)))
-    return dealt.hint("rebalance", "run_id", "_part").drop("_part")
+    kept = staged.where("repaired").select("raw_record_id", F.lit(True).alias("_kept"))
+    listed = rows.where("repaired").dropDuplicates(["raw_record_id"]).join(kept.hint("merge"), "raw_record_id", "left")
+    return listed.select("raw_record_id", "previous_key", "instance_key", F.col("_kept").isNotNull().alias("staged"))
 
 
 def backfill_instance_keys(tables: TableSet, store_dir: str) -> DataFrame:
@@ -76,12 +73,10 @@ def backfill_instance_keys(tables: TableSet, store_dir: str) -> DataFrame:
         raw = tables[d.raw_table]
         wrong = written(wrong_keys(tables, raw))
         rows = written(repaired_rows(raw, wrong))
-        staged = written(build_staging(tables.with_table(d.raw_table, spread_rows(rows.select(*raw.columns))), d))
-        listed = rows.where("repaired").dropDuplicates(["raw_record_id"]).join(
-            staged.select("raw_record_id", F.lit(True).alias("_kept")), "raw_record_id", "left")
-        lists.append(written(listed.select(F.lit(d.raw_table).alias("raw_table"), "raw_record_id", "previous_key", "instance_key",
-                                           F.col("_kept").isNotNull().alias("staged"))))
-        replace_groups(spark, staged.withColumn("processed_at", F.current_timestamp()), f"{store_dir}/staging/{d.key}",
+        spread = tables.with_table(d.raw_table, spread_rows(rows.select(*raw.columns, "repaired")))
+        staged = written(build_staging(spread, d, lineage=["repaired"]))
+        lists.append(written(listed_rows(rows, staged).select(F.lit(d.raw_table).alias("raw_table"), "*")))
+        replace_groups(spark, staged.drop("repaired").withColumn("processed_at", F.current_timestamp()), f"{store_dir}/staging/{d.key}",
                        wrong.select("run_id").distinct(), ["run_id"])
         replace_partitions(spread_rows(rows.select(*raw.columns)), f"{store_dir}/raw/{d.raw_table}", ["run_id"])
     return reduce(DataFrame.unionByName, lists)

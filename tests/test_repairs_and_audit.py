@@ -63,6 +63,28 @@ def test_rows_of_one_large_run_fill_several_tasks(spark, scratch):
     assert sum(sizes) == 100_000 and max(sizes) < 60_000
 
 
+def test_groups_of_one_large_file_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(100_000).coalesce(1).select(F.lit("r1").alias("run_id"), "id", F.sha2(F.col("id").cast("string"), 256).alias("cell"))
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1MB")
+    try:
+        for _ in range(2):  # into no table, then over the same rows
+            replace_groups(spark, rows, f"{scratch}/t", rows.select("run_id").distinct(), ["run_id"])
+            sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/t").groupBy(F.input_file_name()).count().collect()]
+            assert sum(sizes) == 100_000 and max(sizes) < 60_000
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_repaired_rows_meet_staging_without_a_broadcast(spark):
+    rows = spark.createDataFrame([(1, None, "a", True), (1, None, "a", True), (2, "b", "a", True), (3, "a", "a", False)],
+                                 "raw_record_id long, previous_key string, instance_key string, repaired boolean")
+    listed = repair.listed_rows(rows, rows.where("raw_record_id <> 2").dropDuplicates(["raw_record_id"]))
+    assert {tuple(r) for r in listed.collect()} == {(1, None, "a", True), (2, "b", "a", False)}
+    assert "Broadcast" not in listed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_without_rows_leave_none_behind(spark, scratch):
     rows = spark.createDataFrame([("r1", 1), ("r2", 2), (None, 3)], "run string, n int")
     rows.write.partitionBy("run").parquet(f"{scratch}/t")
